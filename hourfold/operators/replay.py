@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 
 from hourfold.functions import ntz_literal
 from hourfold.operators.rollup import daily_rollup, city_stats
-from hourfold.schemas import KEY, MEASURES, STAGING_COLUMNS
+from hourfold.schemas import CITY_STATS_COLUMNS, KEY, MEASURES, STAGING_COLUMNS
 from hourfold.operators.upsert import SOURCE_BATCH, SOURCE_STORED
 
 # The run schedule is collected to the driver; it holds one row per load run.
@@ -244,8 +244,15 @@ def replay(spark: SparkSession, legacy_raw: DataFrame, accepted: DataFrame, load
         "staging_mark timestamp_ntz, lookback_start date, epoch int, next_rebuild int, staging_rows long",
     )
 
-    take_cols = ["id", *KEY, "latitude", "longitude", *MEASURES, "t", "_date"]
-    takes = inc_takes.select("run", *take_cols).unionByName(full_takes.select("run", *take_cols))
+    # Staging's fill rules apply to every take: feels-like falls back to the temperature, the
+    # other measures to 0.0.
+    take_cols = [
+        "run", "id", *KEY, "latitude", "longitude", "temperature_celsius",
+        F.coalesce("apparent_temperature", "temperature_celsius").alias("apparent_temperature"),
+        *[F.coalesce(m, F.lit(0.0)).alias(m) for m in MEASURES[2:]],
+        "t", "_date",
+    ]
+    takes = inc_takes.select(*take_cols).unionByName(full_takes.select(*take_cols))
     ri = F.broadcast(run_info.select("run", "next_rebuild", "epoch"))
     takes = takes.join(ri, "run")
     wk = Window.partitionBy(*KEY).orderBy("run")
@@ -300,7 +307,7 @@ def city_stats_by_run(rep: Replay) -> DataFrame:
     per_run = gv.withColumn("_r", F.explode(F.sequence(F.col("run"), F.col("until") - 1))).drop("run", "until")
     stats = city_stats(per_run.withColumnRenamed("_r", "run"), ["run"])
     times = F.broadcast(rep.run_info.select("run", "run_id", F.col("finished_at").alias("run_time")))
-    return stats.join(times, "run").drop("run")
+    return stats.join(times, "run").select("run_id", "run_time", *CITY_STATS_COLUMNS)
 
 
 def refresh_run_log(rep: Replay) -> DataFrame:
