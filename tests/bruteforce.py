@@ -7,7 +7,7 @@ staging and daily rules with real DELETE and INSERT statements. Used to check th
 from __future__ import annotations
 
 from hourfold.plans.sql import RAW_CTES, STAGING_CTE, DAILY_CTE, CITY_STATS_CTE
-from compare import duck
+from tests.compare import duck
 
 
 def _raw_sql(until: str) -> str:
