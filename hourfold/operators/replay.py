@@ -31,7 +31,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hourfold.functions import ntz_literal
@@ -84,41 +84,33 @@ def collect_runs(load_runs: DataFrame) -> list:
     return rows
 
 
-def key_versions(legacy_raw: DataFrame, accepted: DataFrame, id_offset: int) -> DataFrame:
-    """One row per (key, batch): the key's raw row after that batch, with apply order columns and
-    the key's identity (id and coordinates of its first inserting row)."""
-    batch_last = accepted.groupBy(*KEY, "ingested_at", "batch_id").agg(
-        F.max(F.struct("reading_id", *MEASURES)).alias("_v"),
-        F.min(F.struct("reading_id", "latitude", "longitude")).alias("_f"),
-    ).select(
-        *KEY,
-        F.lit(SOURCE_BATCH).alias("src"),
-        F.col("ingested_at").alias("t"),
-        F.col("batch_id").alias("b"),
-        *[F.col(f"_v.{m}").alias(m) for m in MEASURES],
-        (F.lit(id_offset).cast("long") + F.col("_f.reading_id")).alias("_fid"),
-        F.col("_f.latitude").alias("_flat"),
-        F.col("_f.longitude").alias("_flon"),
+def key_versions(legacy_raw: DataFrame, accepted: DataFrame, id_offset: Column) -> DataFrame:
+    """One row per (key, batch): the key's raw row after that batch, in apply order.
+
+    Inside a batch the last row is the one with the highest log line id, a single long, so the
+    aggregate uses ``max_by``/``min_by`` with fixed-width buffers: a hash aggregate with map-side
+    partial aggregation, which collapses repeated deliveries before the shuffle. A NULL measure
+    on the last row wins over earlier values, as the upsert requires. ``_f`` is the batch's first
+    row of the key, from which the key's identity is taken if this is its first version.
+    """
+    legacy_rows = legacy_raw.select(
+        *KEY, F.lit(SOURCE_STORED).alias("src"), F.col("ingested_at").alias("t"), F.lit(0).cast("long").alias("b"),
+        F.col("id").alias("_seq"), F.col("id").alias("_fid"), "latitude", "longitude", *MEASURES,
     )
-    legacy = legacy_raw.groupBy(*KEY).agg(
-        F.max(F.struct("ingested_at", "id", *MEASURES)).alias("_v"),
-        F.min(F.struct("ingested_at", "id", "latitude", "longitude")).alias("_f"),
-    ).select(
-        *KEY,
-        F.lit(SOURCE_STORED).alias("src"),
-        F.col("_v.ingested_at").alias("t"),
-        F.lit(0).cast("long").alias("b"),
-        *[F.col(f"_v.{m}").alias(m) for m in MEASURES],
-        F.col("_f.id").alias("_fid"),
-        F.col("_f.latitude").alias("_flat"),
-        F.col("_f.longitude").alias("_flon"),
+    batch_rows = accepted.select(
+        *KEY, F.lit(SOURCE_BATCH).alias("src"), F.col("ingested_at").alias("t"), F.col("batch_id").alias("b"),
+        F.col("reading_id").alias("_seq"), (id_offset + F.col("reading_id")).alias("_fid"),
+        "latitude", "longitude", *MEASURES,
     )
-    both = batch_last.unionByName(legacy)
-    w = Window.partitionBy(*KEY).orderBy("src", "t", "b")
-    first = F.first(F.struct("_fid", "_flat", "_flon")).over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    return both.withColumn("_id0", first).select(
-        F.col("_id0._fid").alias("id"), *KEY, F.col("_id0._flat").alias("latitude"),
-        F.col("_id0._flon").alias("longitude"), "src", "t", "b", *MEASURES,
+    per_batch = legacy_rows.unionByName(batch_rows).groupBy(*KEY, "src", "t", "b").agg(
+        *[F.max_by(m, "_seq").alias(m) for m in MEASURES],
+        F.min_by("_fid", "_seq").alias("_fid"),
+        F.min_by("latitude", "_seq").alias("_flat"),
+        F.min_by("longitude", "_seq").alias("_flon"),
+    )
+    return per_batch.select(
+        *KEY, "src", "t", "b", *MEASURES,
+        F.struct(F.col("_fid"), F.col("_flat").alias("latitude"), F.col("_flon").alias("longitude")).alias("_f"),
     )
 
 
@@ -136,22 +128,31 @@ def _run_days(spark: SparkSession, runs: list) -> DataFrame:
 
 
 def with_visibility(spark: SparkSession, versions: DataFrame, runs: list) -> DataFrame:
-    """Add ``s`` (first run that sees the version) and ``e`` (first run that sees its successor)."""
+    """Add ``s`` (first run that sees the version), ``e`` (first run that sees its successor)
+    and the key's identity; drop versions that are never any run's raw state.
+
+    The visibility lookup is a broadcast join on the day of the load time against the run
+    schedule's day table, whose size is the schedule's length in days; it keeps the versions'
+    partitioning, so the per-key window that follows needs no further shuffle.
+    """
     first_finish = runs[0].finished_at
     r_count = len(runs)
     days = _run_days(spark, runs)
-    later = versions.where((F.col("src") == SOURCE_BATCH) & (F.col("t") > ntz_literal(first_finish)))
-    early = versions.where(~((F.col("src") == SOURCE_BATCH) & (F.col("t") > ntz_literal(first_finish))))
-    # The day table has one row per day of the run schedule, a size known before the join.
-    joined = later.join(
+    joined = versions.join(
         F.broadcast(days),
         (F.to_date("t") == days["day"]) & (F.col("t") > days["lo"]) & (F.col("t") <= days["hi"]),
         "left",
-    ).drop("day", "lo", "hi")
-    seen = early.withColumn("s", F.lit(1)).unionByName(joined)
+    )
+    seen_first = (F.col("src") == SOURCE_STORED) | (F.col("t") <= ntz_literal(first_finish))
+    joined = joined.withColumn("s", F.when(seen_first, F.lit(1)).otherwise(days["s"])).drop("day", "lo", "hi")
     w = Window.partitionBy(*KEY).orderBy("src", "t", "b")
-    with_e = seen.withColumn("e", F.coalesce(F.lead("s").over(w), F.lit(r_count + 1)))
-    return with_e.where(F.col("s").isNotNull() & (F.col("s") < F.col("e")))
+    identity = F.first("_f").over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    out = joined.select(
+        identity["_fid"].alias("id"), *KEY, identity["latitude"].alias("latitude"),
+        identity["longitude"].alias("longitude"), "src", "t", "b", *MEASURES, "s",
+        F.coalesce(F.lead("s").over(w), F.lit(r_count + 1)).alias("e"),
+    )
+    return out.where(F.col("s").isNotNull() & (F.col("s") < F.col("e")))
 
 
 def _collect_map(df: DataFrame, key: str) -> dict:
@@ -159,7 +160,7 @@ def _collect_map(df: DataFrame, key: str) -> dict:
 
 
 def replay(spark: SparkSession, legacy_raw: DataFrame, accepted: DataFrame, load_runs: DataFrame,
-           id_offset: int, lookback_days: int = 1) -> Replay:
+           id_offset: Column, lookback_days: int = 1) -> Replay:
     runs = collect_runs(load_runs)
     r_count = len(runs)
     if r_count == 0:
@@ -175,9 +176,8 @@ def replay(spark: SparkSession, legacy_raw: DataFrame, accepted: DataFrame, load
     cand_t = _collect_map(candidates.groupBy("s").agg(F.max("t").alias("t")), "s")
     # Full builds take every version current at the run.
     rebuild_arr = F.array(*[F.lit(i) for i in rebuild_idx])
-    full_takes = versions.where(temp_ok).withColumn(
-        "run", F.explode(F.filter(rebuild_arr, lambda f: (f >= F.col("s")) & (f < F.col("e"))))
-    )
+    rebuild_runs = F.filter(rebuild_arr, lambda f: (f >= F.col("s")) & (f < F.col("e")))
+    full_takes = versions.where(temp_ok).withColumn("run", F.explode(rebuild_runs))
     full_stats = _collect_map(
         full_takes.groupBy("run").agg(F.max("t").alias("t"), F.max("_date").alias("d"), F.count(F.lit(1)).alias("n")),
         "run",
@@ -202,11 +202,19 @@ def replay(spark: SparkSession, legacy_raw: DataFrame, accepted: DataFrame, load
         [(i, marks[i], i in rebuild_set) for i in range(1, r_count + 1)],
         "run int, mark timestamp_ntz, rebuild boolean",
     )
-    inc_takes = candidates.join(F.broadcast(run_marks), candidates["s"] == run_marks["run"]).where(
-        ~F.col("rebuild") & (F.col("mark").isNull() | (F.col("t") > F.col("mark")))
-    ).drop("mark", "rebuild")
+    # Each version's takes: the run that first sees it, if that run is incremental and the version
+    # passes the mark, and every rebuild run during which it is current. One explode, no union, so
+    # the versions' per-key partitioning carries through to the per-key window below.
+    marked = versions.join(F.broadcast(run_marks.withColumnRenamed("run", "s")), "s", "left")
+    incremental = (
+        (F.col("src") == SOURCE_BATCH) & ~F.col("rebuild") & (F.col("mark").isNull() | (F.col("t") > F.col("mark")))
+    )
+    take_runs = F.concat(F.when(incremental, F.array(F.col("s"))).otherwise(F.array().cast("array<int>")), rebuild_runs)
+    all_takes = marked.where(temp_ok).withColumn("run", F.explode(take_runs)).drop("mark", "rebuild")
     inc_stats = _collect_map(
-        inc_takes.groupBy("run").agg(F.max("_date").alias("d"), F.count(F.lit(1)).alias("n")), "run"
+        all_takes.where(~F.array_contains(rebuild_arr, F.col("run")))
+        .groupBy("run").agg(F.max("_date").alias("d"), F.count(F.lit(1)).alias("n")),
+        "run",
     )
 
     # Lookback dates: daily's latest date before the run, minus lookback_days.
@@ -252,7 +260,7 @@ def replay(spark: SparkSession, legacy_raw: DataFrame, accepted: DataFrame, load
         *[F.coalesce(m, F.lit(0.0)).alias(m) for m in MEASURES[2:]],
         "t", "_date",
     ]
-    takes = inc_takes.select(*take_cols).unionByName(full_takes.select(*take_cols))
+    takes = all_takes.select(*take_cols)
     ri = F.broadcast(run_info.select("run", "next_rebuild", "epoch"))
     takes = takes.join(ri, "run")
     wk = Window.partitionBy(*KEY).orderBy("run")

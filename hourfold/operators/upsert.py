@@ -19,7 +19,7 @@ key never changes when later batches arrive, so ids are stable across loads and
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourfold.schemas import KEY, MEASURES, RAW_COLUMNS, RAW_SCHEMA
@@ -34,10 +34,12 @@ SOURCE_BATCH = 1    # submitted batches
 HOURS_PER_FETCH = 1 << 20
 
 
-def legacy_id_offset(legacy: DataFrame) -> int:
-    """Ids of keys first inserted by reading batches start above every legacy id."""
-    top = legacy.agg(F.max("id")).first()[0]
-    return int(top or 0)
+def legacy_id_offset(legacy: DataFrame) -> Column:
+    """Ids of keys first inserted by reading batches start above every legacy id.
+
+    A scalar subquery: Catalyst evaluates it once, inside the plan that uses it.
+    """
+    return F.coalesce(legacy.agg(F.max("id")).scalar(), F.lit(0).cast("long"))
 
 
 def stored_rows(raw: DataFrame) -> DataFrame:
@@ -53,14 +55,14 @@ def stored_rows(raw: DataFrame) -> DataFrame:
     )
 
 
-def batch_rows(readings: DataFrame, id_offset: int) -> DataFrame:
+def batch_rows(readings: DataFrame, id_offset: Column) -> DataFrame:
     """Reading rows in apply order: by load time, then batch, then log line id."""
     return readings.select(
         F.lit(SOURCE_BATCH).alias("_src"),
         F.col("ingested_at").alias("_t"),
         F.col("batch_id").alias("_b"),
         F.col("reading_id").alias("_seq"),
-        (F.lit(id_offset).cast("long") + F.col("reading_id")).alias("_id"),
+        (id_offset + F.col("reading_id")).alias("_id"),
         *RAW_COLUMNS[1:],
     )
 
@@ -97,7 +99,7 @@ def merge_rows(rows: DataFrame) -> DataFrame:
     )
 
 
-def upsert(raw: DataFrame | None, readings: DataFrame, id_offset: int) -> DataFrame:
+def upsert(raw: DataFrame | None, readings: DataFrame, id_offset: Column) -> DataFrame:
     """The raw table after applying accepted reading batches on top of ``raw``."""
     parts = [batch_rows(readings, id_offset)]
     if raw is not None:
