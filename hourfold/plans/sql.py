@@ -493,6 +493,10 @@ END_TO_END_REFRESH_SQL = (
     f"WITH {INGEST_RAW_CTE}, {STAGING_CTE}, {DAILY_CTE}, {CITY_STATS_CTE}, {RANKED_CTE} SELECT * FROM extreme_days"
 )
 
+STREAMING_INGEST_SQL = INGEST_JOB_SQL
+STREAMING_UPSERT_SQL = RAW_TABLE_SQL
+STREAMING_DAILY_SQL = DAILY_ROLLUP_SQL
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "conform_raw": CONFORM_RAW_SQL,
@@ -530,4 +534,7 @@ REFERENCE_SQL = {
     "ingest_metrics_by_run": INGEST_METRICS_BY_RUN_SQL,
     "ingest_job": INGEST_JOB_SQL,
     "end_to_end_refresh": END_TO_END_REFRESH_SQL,
+    "streaming_ingest": STREAMING_INGEST_SQL,
+    "streaming_upsert": STREAMING_UPSERT_SQL,
+    "streaming_daily": STREAMING_DAILY_SQL,
 }
