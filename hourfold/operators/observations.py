@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourfold.functions import parse_iso_minute
+from hourfold.functions.once import evaluate_once
 from hourfold.sources.payloads import bad_timestamp_count, unzip_hourly
 
 FAILURE_REASONS = ["request_failed", "corrupt_body", "bad_timestamp"]
@@ -22,9 +23,9 @@ def with_failure(parsed: DataFrame) -> DataFrame:
     reason = (
         F.when(F.col("status") == "no_body", F.lit("request_failed"))
         .when(F.col("status") == "corrupt", F.lit("corrupt_body"))
-        .when(bad > 0, F.lit("bad_timestamp"))
+        .when(F.col("_bad") > 0, F.lit("bad_timestamp"))
     )
-    return parsed.withColumn("_bad", bad).withColumn("failure", reason).withColumn(
+    return evaluate_once(parsed, "_bad", bad).withColumn("failure", reason).withColumn(
         "bad_rows", F.when(F.col("failure") == "bad_timestamp", F.col("_bad")).otherwise(F.lit(0)).cast("long")
     ).drop("_bad")
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourfold.functions import is_iso_minute
+from hourfold.functions.once import evaluate_once
 from hourfold.schemas import HOURLY_VARIABLES, PAYLOAD_SCHEMA
 
 ARRAYS = ["times"] + HOURLY_VARIABLES
@@ -25,7 +26,7 @@ def parse_payload(fetches: DataFrame, body: str = "body") -> DataFrame:
     """
     parsed = F.from_json(F.col(body), PAYLOAD_SCHEMA, {"mode": "PERMISSIVE",
                                                       "columnNameOfCorruptRecord": "_corrupt_body"})
-    df = fetches.withColumn("_payload", parsed)
+    df = evaluate_once(fetches, "_payload", parsed)
     # A body that fails the declared schema is only corrupt when it is not a JSON object at all; a
     # well-formed object with an odd field type keeps its readable fields. The second, cheaper
     # check runs only on the rows the decoder flagged.
