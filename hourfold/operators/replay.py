@@ -34,7 +34,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hourfold.functions import ntz_literal
+from hourfold.functions import ntz_literal, r2
 from hourfold.operators.rollup import daily_rollup, city_stats
 from hourfold.schemas import CITY_STATS_COLUMNS, KEY, MEASURES, STAGING_COLUMNS
 from hourfold.operators.upsert import SOURCE_BATCH, SOURCE_STORED
@@ -309,13 +309,114 @@ def group_versions(rep: Replay) -> DataFrame:
     ).drop("next_rebuild")
 
 
+# Mergeable partial aggregates of city statistics over daily rows: (name, daily column, kind).
+_PARTIALS = [
+    ("n", None, "count"),
+    ("d_lo", "observation_date", "min"),
+    ("d_hi", "observation_date", "max"),
+    ("s_t", "avg_temp_celsius", "sum"), ("c_t", "avg_temp_celsius", "count"),
+    ("hi_t", "max_temp_celsius", "max"), ("lo_t", "min_temp_celsius", "min"),
+    ("s_a", "avg_apparent_temp_celsius", "sum"), ("c_a", "avg_apparent_temp_celsius", "count"),
+    ("hi_a", "max_apparent_temp_celsius", "max"), ("lo_a", "min_apparent_temp_celsius", "min"),
+    ("s_h", "avg_relative_humidity_pct", "sum"), ("c_h", "avg_relative_humidity_pct", "count"),
+    ("s_p", "total_precipitation_mm", "sum"),
+    ("s_w", "avg_wind_speed_kmh", "sum"), ("c_w", "avg_wind_speed_kmh", "count"),
+]
+_MERGE = {"count": F.sum, "sum": F.sum, "min": F.min, "max": F.max}
+
+
+def _partial_aggs():
+    out = []
+    for name, col, kind in _PARTIALS:
+        if kind == "count":
+            out.append(F.count(F.lit(1) if col is None else F.col(col)).alias(name))
+        else:
+            out.append(_MERGE[kind](col).alias(name))
+    return out
+
+
+def _merged(over=None):
+    """Merge partials, over a window or as an aggregate."""
+    cols = []
+    for name, _, kind in _PARTIALS:
+        f = _MERGE[kind](name)
+        cols.append((f.over(over) if over is not None else f).alias(name))
+    return cols
+
+
+def _finish(partials: DataFrame) -> DataFrame:
+    """City statistics from merged partials: the mean of rounded daily means, rounded again."""
+    def mean(s, c):
+        return F.when(F.col(c) > 0, r2(F.col(s) / F.col(c)))
+    return partials.select(
+        "run", "city_name",
+        F.col("n").cast("long").alias("days_tracked"),
+        F.col("d_lo").alias("tracking_start_date"),
+        F.col("d_hi").alias("tracking_end_date"),
+        mean("s_t", "c_t").alias("avg_temp_celsius"),
+        F.col("hi_t").alias("all_time_max_temp_celsius"),
+        F.col("lo_t").alias("all_time_min_temp_celsius"),
+        r2(F.col("hi_t") - F.col("lo_t")).alias("temp_range_celsius"),
+        mean("s_a", "c_a").alias("avg_apparent_temp_celsius"),
+        F.col("hi_a").alias("all_time_max_apparent_temp_celsius"),
+        F.col("lo_a").alias("all_time_min_apparent_temp_celsius"),
+        mean("s_h", "c_h").alias("avg_relative_humidity_pct"),
+        r2(F.col("s_p")).alias("total_precipitation_mm"),
+        mean("s_w", "c_w").alias("avg_wind_speed_kmh"),
+    )
+
+
 def city_stats_by_run(rep: Replay) -> DataFrame:
-    """City statistics after every run, from the daily table as it stood then."""
-    gv = group_versions(rep)
-    per_run = gv.withColumn("_r", F.explode(F.sequence(F.col("run"), F.col("until") - 1))).drop("run", "until")
-    stats = city_stats(per_run.withColumnRenamed("_r", "run"), ["run"])
+    """City statistics after every run, from the daily table as it stood then.
+
+    A daily group's value stands from the run that wrote it until it is rewritten or the next
+    rebuild. Within a rebuild epoch, a group's last value stays until the epoch ends, so those
+    values only ever accumulate: their contribution is a running aggregate per (city, epoch) over
+    runs. Values rewritten within the epoch stand for a few runs and are expanded over them. The
+    work is proportional to the daily rows written plus one row per (city, run) of output, not to
+    daily rows times runs.
+    """
+    r_count = rep.last_run
+    ri = rep.run_info.select("run", "epoch", "next_rebuild")
+    gv = group_versions(rep).join(F.broadcast(ri), "run")
+    final = gv.where(F.col("until") == F.col("next_rebuild"))
+    passing = gv.where(F.col("until") < F.col("next_rebuild"))
+
+    # Runs of each city's epochs, from its first daily row in the epoch to the epoch's end.
+    spans = final.groupBy("city_name", "epoch").agg(F.min("run").alias("first"), F.max("next_rebuild").alias("stop"))
+    spans = spans.unionByName(
+        passing.groupBy("city_name", "epoch").agg(F.min("run").alias("first"), F.max("next_rebuild").alias("stop"))
+    ).groupBy("city_name", "epoch").agg(F.min("first").alias("first"), F.max("stop").alias("stop"))
+    grid = spans.select("city_name", "epoch", F.explode(F.sequence("first", F.col("stop") - 1)).alias("run"))
+
+    empty = [F.lit(None).cast(t).alias(n) for n, t in _partial_types(final)]
+    final_parts = final.groupBy("city_name", "epoch", "run").agg(*_partial_aggs())
+    stepped = grid.select("city_name", "epoch", "run", *empty).unionByName(final_parts)
+    # A range frame gives every row of one run the same running value; one of them is kept.
+    w = Window.partitionBy("city_name", "epoch").orderBy("run").rangeBetween(Window.unboundedPreceding, 0)
+    running = stepped.select("city_name", "epoch", "run", *_merged(w)).groupBy("city_name", "run").agg(
+        *[F.max(name).alias(name) for name, _, _ in _PARTIALS])
+
+    live = passing.withColumn("run", F.explode(F.sequence("run", F.col("until") - 1)))
+    live_parts = live.groupBy("city_name", "run").agg(*_partial_aggs())
+
+    both = running.unionByName(live_parts).groupBy("city_name", "run").agg(*_merged()).where(F.col("n") > 0)
+    stats = _finish(both)
     times = F.broadcast(rep.run_info.select("run", "run_id", F.col("finished_at").alias("run_time")))
-    return stats.join(times, "run").select("run_id", "run_time", *CITY_STATS_COLUMNS)
+    return stats.join(times, "run").where(F.col("run") <= r_count).select("run_id", "run_time", *CITY_STATS_COLUMNS)
+
+
+def _partial_types(daily: DataFrame) -> list[tuple[str, str]]:
+    types = dict((f.name, f.dataType.simpleString()) for f in daily.schema.fields)
+    out = []
+    for name, col, kind in _PARTIALS:
+        if kind == "count":
+            out.append((name, "bigint"))
+        elif kind == "sum":
+            out.append((name, "decimal(28,2)"))
+        else:
+            out.append((name, types[col]))
+    return out
 
 
 def refresh_run_log(rep: Replay) -> DataFrame:
