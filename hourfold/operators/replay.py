@@ -160,7 +160,13 @@ def _collect_map(df: DataFrame, key: str) -> dict:
 
 
 def replay(spark: SparkSession, legacy_raw: DataFrame, accepted: DataFrame, load_runs: DataFrame,
-           id_offset: Column, lookback_days: int = 1) -> Replay:
+           id_offset: Column, lookback_days: int = 1, workspace=None) -> Replay:
+    """Replay every load run. Intermediate tables are written to ``workspace`` (a Warehouse; a
+    fresh one by default): each is read several times, and a written table both prunes columns on
+    every read and survives the loss of executors."""
+    from hourfold.plans.warehouse import Warehouse
+
+    wh = workspace or Warehouse(spark, label="replay")
     runs = collect_runs(load_runs)
     r_count = len(runs)
     if r_count == 0:
@@ -168,7 +174,7 @@ def replay(spark: SparkSession, legacy_raw: DataFrame, accepted: DataFrame, load
     rebuild_idx = [i + 1 for i, r in enumerate(runs) if i == 0 or r.full_refresh]
 
     versions = with_visibility(spark, key_versions(legacy_raw, accepted, id_offset), runs)
-    versions = versions.withColumn("_date", F.to_date("observed_at")).persist()
+    versions = wh.save(versions.withColumn("_date", F.to_date("observed_at")), "replay_versions")
     temp_ok = F.col("temperature_celsius").isNotNull()
 
     # Candidates of incremental runs: versions first seen at run s, still current there.
@@ -268,7 +274,8 @@ def replay(spark: SparkSession, legacy_raw: DataFrame, accepted: DataFrame, load
     takes = takes.select(
         "run", "end", "epoch", F.col("id").alias("observation_id"), *KEY, "latitude", "longitude", *MEASURES,
         F.col("t").alias("ingested_at"), F.col("_date").alias("observation_date"),
-    ).persist()
+    )
+    takes = wh.save(takes, "replay_takes")
 
     staging = takes.where(F.col("end") > r_count).select(*STAGING_COLUMNS)
 
@@ -285,7 +292,8 @@ def replay(spark: SparkSession, legacy_raw: DataFrame, accepted: DataFrame, load
         "_to", F.least(F.col("end") - 1, F.col("last_q"))
     ).where(F.col("_to") >= F.col("run"))
     feeding = feeding.withColumn("recompute_run", F.explode(F.sequence(F.col("run"), F.col("_to"))))
-    recomputed = daily_rollup(feeding.select(F.col("recompute_run").alias("run"), *STAGING_COLUMNS), ["run"]).persist()
+    recomputed = wh.save(daily_rollup(feeding.select(F.col("recompute_run").alias("run"), *STAGING_COLUMNS), ["run"]),
+                         "replay_daily_writes")
 
     wg = Window.partitionBy("city_name", "observation_date").orderBy(F.col("run").desc())
     final_epoch_start = max(rebuild_idx)
