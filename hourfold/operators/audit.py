@@ -199,3 +199,20 @@ def forecast_revisions(accepted: DataFrame, raw: DataFrame) -> DataFrame:
         F.avg("_e").alias("mean_abs_error"),
         F.max("_e").alias("max_abs_error"),
     )
+
+
+HOURS_PER_DAY = 24
+
+
+def coverage_gaps(raw: DataFrame) -> DataFrame:
+    """City-days of the raw table with fewer than 24 distinct hours, and how many are missing.
+
+    A short day biases its rounded means toward the hours present, so the marts' daily values
+    are only comparable across full days.
+    """
+    hours = raw.groupBy("city_name", F.to_date("observed_at").alias("observation_date")).agg(
+        F.count_distinct(F.date_trunc("hour", F.col("observed_at").cast("timestamp"))).alias("hours_present"))
+    return hours.where(F.col("hours_present") < HOURS_PER_DAY).select(
+        "city_name", "observation_date", F.col("hours_present").cast("long"),
+        (F.lit(HOURS_PER_DAY) - F.col("hours_present")).cast("long").alias("hours_missing"),
+    )

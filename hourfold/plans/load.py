@@ -79,6 +79,10 @@ def replay_batches_twice(spark: SparkSession, root: str) -> DataFrame:
     return inp.raw(accepted_readings(both, rejected_batches(both)))
 
 
+def coverage_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return audit.coverage_gaps(Inputs(spark, root).raw())
+
+
 def freshness_by_city(spark: SparkSession, root: str) -> DataFrame:
     return audit.freshness_by_city(Inputs(spark, root).raw())
 

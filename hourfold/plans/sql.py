@@ -493,6 +493,13 @@ END_TO_END_REFRESH_SQL = (
     f"WITH {INGEST_RAW_CTE}, {STAGING_CTE}, {DAILY_CTE}, {CITY_STATS_CTE}, {RANKED_CTE} SELECT * FROM extreme_days"
 )
 
+COVERAGE_GAPS_SQL = f"""WITH {RAW_CTES}
+SELECT city_name, CAST(observed_at AS DATE) AS observation_date,
+       COUNT(DISTINCT date_trunc('hour', observed_at)) AS hours_present,
+       24 - COUNT(DISTINCT date_trunc('hour', observed_at)) AS hours_missing
+FROM raw GROUP BY city_name, CAST(observed_at AS DATE)
+HAVING COUNT(DISTINCT date_trunc('hour', observed_at)) < 24"""
+
 STREAMING_INGEST_SQL = INGEST_JOB_SQL
 STREAMING_UPSERT_SQL = RAW_TABLE_SQL
 STREAMING_DAILY_SQL = DAILY_ROLLUP_SQL
@@ -534,6 +541,7 @@ REFERENCE_SQL = {
     "ingest_metrics_by_run": INGEST_METRICS_BY_RUN_SQL,
     "ingest_job": INGEST_JOB_SQL,
     "end_to_end_refresh": END_TO_END_REFRESH_SQL,
+    "coverage_gaps": COVERAGE_GAPS_SQL,
     "streaming_ingest": STREAMING_INGEST_SQL,
     "streaming_upsert": STREAMING_UPSERT_SQL,
     "streaming_daily": STREAMING_DAILY_SQL,

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from hourfold.plans import incremental, ingest, load, marts
+from hourfold.plans import ingest, load, marts, streams
 from hourfold.plans.sql import REFERENCE_SQL
 from tests.compare import diff, duck
 from tests.conftest import data_dir
@@ -12,7 +12,7 @@ from tests.conftest import data_dir
 QUERIES = {
     **{n: getattr(load, n) for n in ["conform_raw", "add_missing_columns", "raw_table", "surrogate_ids", "load_counts",
                                       "batch_key_conflicts", "duplicate_deliveries", "replay_batches_twice",
-                                      "freshness_by_city", "name_collisions", "forecast_revisions"]},
+                                      "freshness_by_city", "name_collisions", "forecast_revisions", "coverage_gaps"]},
     **{n: getattr(marts, n) for n in ["staging_table", "daily_rollup", "city_stats", "refresh_job", "tracking_span",
                                        "day_ranks", "extreme_days", "check_not_null", "check_unique", "check_range",
                                        "quality_report", "end_to_end_refresh"]},
@@ -20,6 +20,7 @@ QUERIES = {
                                         "parse_payload", "unzip_hourly", "truncated_payloads", "isolate_failures",
                                         "observation_records", "ingest_metrics", "ingest_metrics_by_run",
                                         "ingest_job"]},
+    **{n: getattr(streams, n) for n in ["streaming_ingest", "streaming_upsert", "streaming_daily"]},
 }
 DATASETS = ["sf0.001", "odd"]
 
