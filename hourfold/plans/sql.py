@@ -1,4 +1,4 @@
-"""Reference SQL of the query results, for DuckDB over the landed tables registered as views.
+"""Expected-result SQL of the queries, for DuckDB over the landed tables registered as views.
 
 Each constant states one query's result independently of the Spark plan, and tests compare the
 two. Means are rounded with exact integer arithmetic: values are taken in millionths, and the
@@ -504,8 +504,8 @@ STREAMING_INGEST_SQL = INGEST_JOB_SQL
 STREAMING_UPSERT_SQL = RAW_TABLE_SQL
 STREAMING_DAILY_SQL = DAILY_ROLLUP_SQL
 
-# Query name -> reference SQL.
-REFERENCE_SQL = {
+# Query name -> expected-result SQL.
+EXPECTED_SQL = {
     "conform_raw": CONFORM_RAW_SQL,
     "add_missing_columns": ADD_MISSING_COLUMNS_SQL,
     "raw_table": RAW_TABLE_SQL,

@@ -1,11 +1,11 @@
-"""Every query with reference SQL returns the same rows as DuckDB running that SQL."""
+"""Every query with expected-result SQL returns the same rows as DuckDB running that SQL."""
 
 import os
 
 import pytest
 
 from hourfold.plans import ingest, load, marts, streams
-from hourfold.plans.sql import REFERENCE_SQL
+from hourfold.plans.sql import EXPECTED_SQL
 from tests.compare import diff, duck
 from tests.conftest import data_dir
 
@@ -25,13 +25,13 @@ QUERIES = {
 DATASETS = ["sf0.001", "odd"]
 
 
-def test_every_reference_has_a_query():
-    assert set(REFERENCE_SQL) == set(QUERIES)
+def test_every_expected_result_has_a_query():
+    assert set(EXPECTED_SQL) == set(QUERIES)
 
 
 @pytest.mark.parametrize("dataset", DATASETS)
-@pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
-def test_query_matches_reference_sql(spark, dataset, name):
+@pytest.mark.parametrize("name", sorted(EXPECTED_SQL))
+def test_query_matches_expected_sql(spark, dataset, name):
     root = os.path.join(data_dir(), dataset)
-    problem = diff(QUERIES[name](spark, root), duck(root), REFERENCE_SQL[name])
+    problem = diff(QUERIES[name](spark, root), duck(root), EXPECTED_SQL[name])
     assert problem is None, problem
