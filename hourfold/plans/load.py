@@ -22,7 +22,7 @@ REPLAY_SHIFT_DAYS = 400
 def save_raw(wh: Warehouse, raw: DataFrame, name: str = "raw") -> DataFrame:
     """Store the raw table partitioned by observation date."""
     stored = wh.save(raw.withColumn("observation_date", observation_date()), name,
-                     partition_by=["observation_date"])
+                     partition_by=["observation_date"], cluster_by=KEY)
     return stored.select(*RAW_COLUMNS)
 
 

@@ -16,12 +16,12 @@ from hourfold.schemas import STAGING_COLUMNS, DAILY_COLUMNS
 
 def save_staging(wh: Warehouse, staging: DataFrame, name: str = "staging") -> DataFrame:
     stored = wh.save(staging.withColumn("observation_date", observation_date()), name,
-                     partition_by=["observation_date"])
+                     partition_by=["observation_date"], cluster_by=["city_name", "observed_at"])
     return stored.select(*STAGING_COLUMNS)
 
 
 def save_daily(wh: Warehouse, daily: DataFrame, name: str = "daily") -> DataFrame:
-    return wh.save(daily, name, partition_by=["observation_date"]).select(*DAILY_COLUMNS)
+    return wh.save(daily, name, partition_by=["observation_date"], cluster_by=["city_name"]).select(*DAILY_COLUMNS)
 
 
 def publish_marts(wh: Warehouse, daily: DataFrame) -> dict[str, DataFrame]:

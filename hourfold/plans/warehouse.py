@@ -32,27 +32,33 @@ class Warehouse:
         df = self.spark.read.parquet(self.path(name))
         return df.select(*columns) if columns else df
 
+    def _write_layout(self, df: DataFrame, partition_by: list[str], cluster_by: list[str] | None) -> DataFrame:
+        """Range-partition rows by the partition columns, then by ``cluster_by``.
+
+        Each task gets a contiguous run of partition values, so a table partitioned by date has
+        about one file per date, and the secondary columns let a large date spread over several
+        tasks. The task count is the session's shuffle partitions, given explicitly so that
+        adaptive execution does not collapse a small table into one task writing every folder.
+        """
+        n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        return df.repartitionByRange(n, *partition_by, *(cluster_by or []))
+
     def save(self, df: DataFrame, name: str, partition_by: list[str] | None = None,
-             sort_within: list[str] | None = None) -> DataFrame:
+             cluster_by: list[str] | None = None) -> DataFrame:
         """Replace table ``name`` with ``df`` and return the stored table."""
         columns = df.columns
-        if partition_by:
-            # Range partitioning gives each task a contiguous run of partition values, so a table
-            # partitioned by date gets about one file per date and task boundary instead of one
-            # per date and task; large dates are still split across several tasks.
-            df = df.repartitionByRange(*partition_by, *(sort_within or []))
-        elif sort_within:
-            df = df.sortWithinPartitions(*sort_within)
-        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer = (self._write_layout(df, partition_by, cluster_by) if partition_by else df).write
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", "static")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
         return self.read(name, columns)
 
-    def replace_partitions(self, df: DataFrame, name: str, partition_by: list[str]) -> DataFrame:
+    def replace_partitions(self, df: DataFrame, name: str, partition_by: list[str],
+                           cluster_by: list[str] | None = None) -> DataFrame:
         """Overwrite only the partitions present in ``df``; the others are kept."""
         columns = df.columns
-        df = df.repartitionByRange(*partition_by)
+        df = self._write_layout(df, partition_by, cluster_by)
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*partition_by).parquet(self.path(name)))
         return self.read(name, columns)
