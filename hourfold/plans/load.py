@@ -9,6 +9,7 @@ from hourfold.functions import ntz_literal
 from hourfold.operators import audit
 from hourfold.operators.conform import accepted_readings, rejected_batches
 from hourfold.operators.schema_evolution import add_missing_columns as _add_missing, sync_columns as _sync
+from hourfold.operators.maintenance import replace_by_key
 from hourfold.operators.staging import staging_rows
 from hourfold.operators.upsert import load_counts as _load_counts, merge_rows, stored_rows
 from hourfold.plans.inputs import Inputs
@@ -113,5 +114,4 @@ def sync_columns(spark: SparkSession, root: str) -> DataFrame:
     raw = inp.raw()
     batch = staging_rows(raw if mark is None else raw.where(F.col("ingested_at") > ntz_literal(mark)))
     target = _sync(wh.read("staging"), batch)
-    kept = target.join(batch.select("observation_id"), "observation_id", "left_anti")
-    return wh.save(kept.unionByName(batch), "staging_synced")
+    return wh.save(replace_by_key(target, batch, ["observation_id"]), "staging_synced")

@@ -493,6 +493,30 @@ END_TO_END_REFRESH_SQL = (
     f"WITH {INGEST_RAW_CTE}, {STAGING_CTE}, {DAILY_CTE}, {CITY_STATS_CTE}, {RANKED_CTE} SELECT * FROM extreme_days"
 )
 
+SYNC_COLUMNS_SQL = f"""WITH {RAW_CTES}, {STAGING_CTE},
+legacy_ordered AS (
+    SELECT *,
+           ROW_NUMBER() OVER (PARTITION BY city_name, observed_at ORDER BY t, seq) AS lfirst,
+           ROW_NUMBER() OVER (PARTITION BY city_name, observed_at ORDER BY t DESC, seq DESC) AS llast
+    FROM applied WHERE src = 0
+),
+run1 AS (
+    SELECT f.new_id AS observation_id, f.city_name, f.latitude, f.longitude, f.observed_at,
+           l.temperature_celsius, CAST(NULL AS DOUBLE) AS apparent_temperature,
+           CAST(NULL AS DOUBLE) AS relative_humidity_pct, COALESCE(l.precipitation_mm, 0.0) AS precipitation_mm,
+           COALESCE(l.wind_speed_kmh, 0.0) AS wind_speed_kmh, l.ingested_at
+    FROM legacy_ordered f JOIN legacy_ordered l
+      ON f.city_name = l.city_name AND f.observed_at = l.observed_at AND f.lfirst = 1 AND l.llast = 1
+    WHERE l.temperature_celsius IS NOT NULL
+),
+run2 AS (
+    SELECT * FROM staging
+    WHERE (SELECT MAX(ingested_at) FROM run1) IS NULL OR ingested_at > (SELECT MAX(ingested_at) FROM run1)
+)
+SELECT * FROM run1 WHERE observation_id NOT IN (SELECT observation_id FROM run2)
+UNION ALL
+SELECT * FROM run2"""
+
 COVERAGE_GAPS_SQL = f"""WITH {RAW_CTES}
 SELECT city_name, CAST(observed_at AS DATE) AS observation_date,
        COUNT(DISTINCT date_trunc('hour', observed_at)) AS hours_present,
@@ -542,6 +566,7 @@ EXPECTED_SQL = {
     "ingest_job": INGEST_JOB_SQL,
     "end_to_end_refresh": END_TO_END_REFRESH_SQL,
     "coverage_gaps": COVERAGE_GAPS_SQL,
+    "sync_columns": SYNC_COLUMNS_SQL,
     "streaming_ingest": STREAMING_INGEST_SQL,
     "streaming_upsert": STREAMING_UPSERT_SQL,
     "streaming_daily": STREAMING_DAILY_SQL,
