@@ -211,7 +211,7 @@ def coverage_gaps(raw: DataFrame) -> DataFrame:
     are only comparable across full days.
     """
     hours = raw.groupBy("city_name", F.to_date("observed_at").alias("observation_date")).agg(
-        F.count_distinct(F.date_trunc("hour", F.col("observed_at").cast("timestamp"))).alias("hours_present"))
+        F.count_distinct(F.hour("observed_at")).alias("hours_present"))
     return hours.where(F.col("hours_present") < HOURS_PER_DAY).select(
         "city_name", "observation_date", F.col("hours_present").cast("long"),
         (F.lit(HOURS_PER_DAY) - F.col("hours_present")).cast("long").alias("hours_missing"),

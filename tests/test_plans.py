@@ -33,3 +33,18 @@ def test_load_time_filter_reaches_the_scan(spark):
     inp = Inputs(spark, os.path.join(data_dir(), "sf0.001"))
     plan = _plan(inp.raw_until(dt.datetime(2024, 2, 1)))
     assert "PushedFilters: [IsNotNull(ingested_at), LessThanOrEqual(ingested_at" in plan
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark):
+    from hourfold.operators.audit import coverage_gaps
+    from tests.compare import rows_of_spark
+
+    inp = Inputs(spark, os.path.join(data_dir(), "odd"))
+    raw = inp.raw()
+    utc = sorted(map(repr, rows_of_spark(coverage_gaps(raw)))), sorted(map(repr, rows_of_spark(raw)))
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        zoned = sorted(map(repr, rows_of_spark(coverage_gaps(raw)))), sorted(map(repr, rows_of_spark(raw)))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert utc == zoned
