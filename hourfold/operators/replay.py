@@ -35,7 +35,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hourfold.functions import ntz_literal, r2
-from hourfold.operators.rollup import daily_rollup, city_stats
+from hourfold.operators.rollup import daily_rollup
 from hourfold.schemas import CITY_STATS_COLUMNS, KEY, MEASURES, STAGING_COLUMNS
 from hourfold.operators.upsert import SOURCE_BATCH, SOURCE_STORED
 
@@ -209,8 +209,7 @@ def replay(spark: SparkSession, legacy_raw: DataFrame, accepted: DataFrame, load
         "run int, mark timestamp_ntz, rebuild boolean",
     )
     # Each version's takes: the run that first sees it, if that run is incremental and the version
-    # passes the mark, and every rebuild run during which it is current. One explode, no union, so
-    # the versions' per-key partitioning carries through to the per-key window below.
+    # passes the mark, and every rebuild run during which it is current, in one explode.
     marked = versions.join(F.broadcast(run_marks.withColumnRenamed("run", "s")), "s", "left")
     incremental = (
         (F.col("src") == SOURCE_BATCH) & ~F.col("rebuild") & (F.col("mark").isNull() | (F.col("t") > F.col("mark")))
@@ -279,16 +278,16 @@ def replay(spark: SparkSession, legacy_raw: DataFrame, accepted: DataFrame, load
 
     staging = takes.where(F.col("end") > r_count).select(*STAGING_COLUMNS)
 
-    # Last run of each epoch at which a date is still inside the lookback window.
-    span = versions.agg(F.min("_date").alias("lo"), F.max("_date").alias("hi")).first()
-    grid = run_info.select(
-        "run", "epoch", "rebuild", "full_build", "lookback_start",
-        F.explode(F.sequence(F.lit(span["lo"]), F.lit(span["hi"]))).alias("observation_date"),
-    )
+    # Last run of each epoch at which a date is still inside the lookback window, for the dates
+    # that were staged: (epoch, date) pairs joined to the runs of that epoch, so the work is
+    # bounded by staged dates times runs, whatever the spread of dates in the data.
+    staged_dates = takes.select("epoch", "observation_date").distinct()
+    epoch_runs = run_info.select("run", "epoch", "full_build", "lookback_start")
     qualifies = F.col("full_build") | F.col("lookback_start").isNull() | (F.col("lookback_start") <= F.col("observation_date"))
-    last_q = grid.groupBy("epoch", "observation_date").agg(F.max(F.when(qualifies, F.col("run"))).alias("last_q"))
+    last_q = staged_dates.join(F.broadcast(epoch_runs), "epoch").groupBy("epoch", "observation_date").agg(
+        F.max(F.when(qualifies, F.col("run"))).alias("last_q"))
 
-    feeding = takes.join(F.broadcast(last_q), ["epoch", "observation_date"]).withColumn(
+    feeding = takes.join(last_q, ["epoch", "observation_date"]).withColumn(
         "_to", F.least(F.col("end") - 1, F.col("last_q"))
     ).where(F.col("_to") >= F.col("run"))
     feeding = feeding.withColumn("recompute_run", F.explode(F.sequence(F.col("run"), F.col("_to"))))
