@@ -216,35 +216,58 @@ def replay(spark: SparkSession, legacy_raw: DataFrame, accepted: DataFrame, load
     )
     take_runs = F.concat(F.when(incremental, F.array(F.col("s"))).otherwise(F.array().cast("array<int>")), rebuild_runs)
     all_takes = marked.where(temp_ok).withColumn("run", F.explode(take_runs)).drop("mark", "rebuild")
+
+    # Epochs and next rebuilds depend on the schedule alone.
+    next_rebuild, epoch_of = {}, {}
+    nxt = r_count + 1
+    for i in range(r_count, 0, -1):
+        next_rebuild[i] = nxt
+        if i in rebuild_set:
+            nxt = i
+    epoch = 0
+    for i in range(1, r_count + 1):
+        epoch += 1 if i in rebuild_set else 0
+        epoch_of[i] = epoch
+    schedule = spark.createDataFrame([(i, next_rebuild[i], epoch_of[i]) for i in range(1, r_count + 1)],
+                                     "run int, next_rebuild int, epoch int")
+
+    # Staging's fill rules apply to every take: feels-like falls back to the temperature, the
+    # other measures to 0.0. A take stands until the key's next take or the next rebuild.
+    take_cols = [
+        "run", "id", *KEY, "latitude", "longitude", "temperature_celsius",
+        F.coalesce("apparent_temperature", "temperature_celsius").alias("apparent_temperature"),
+        *[F.coalesce(m, F.lit(0.0)).alias(m) for m in MEASURES[2:]],
+        "t", "_date",
+    ]
+    takes = all_takes.select(*take_cols).join(F.broadcast(schedule), "run")
+    wk = Window.partitionBy(*KEY).orderBy("run")
+    takes = takes.withColumn("end", F.least(F.coalesce(F.lead("run").over(wk), F.lit(r_count + 1)), F.col("next_rebuild")))
+    takes = takes.select(
+        "run", "end", "epoch", F.col("id").alias("observation_id"), *KEY, "latitude", "longitude", *MEASURES,
+        F.col("t").alias("ingested_at"), F.col("_date").alias("observation_date"),
+    )
+    takes = wh.save(takes, "replay_takes")
     inc_stats = _collect_map(
-        all_takes.where(~F.array_contains(rebuild_arr, F.col("run")))
-        .groupBy("run").agg(F.max("_date").alias("d"), F.count(F.lit(1)).alias("n")),
+        takes.where(~F.array_contains(rebuild_arr, F.col("run")))
+        .groupBy("run").agg(F.max("observation_date").alias("d"), F.count(F.lit(1)).alias("n")),
         "run",
     )
 
     # Lookback dates: daily's latest date before the run, minus lookback_days.
     infos: list[RunInfo] = []
-    epoch = 0
     epoch_date = None
-    next_rebuild = {}
-    nxt = r_count + 1
-    for i in range(r_count, 0, -1):
-        next_rebuild[i] = nxt
-        if i in rebuild_set:
-            nxt = i
     for i in range(1, r_count + 1):
         row = runs[i - 1]
         if i in rebuild_set:
-            epoch += 1
             stat = full_stats.get(i)
-            info = RunInfo(i, row.run_id, row.finished_at, True, True, None, None, epoch, next_rebuild[i],
+            info = RunInfo(i, row.run_id, row.finished_at, True, True, None, None, epoch_of[i], next_rebuild[i],
                            stat["n"] if stat else 0)
             epoch_date = stat["d"] if stat else None
         else:
             empty = marks[i] is None
             lookback = None if (empty or epoch_date is None) else epoch_date - dt.timedelta(days=lookback_days)
             stat = inc_stats.get(i)
-            info = RunInfo(i, row.run_id, row.finished_at, False, empty, marks[i], lookback, epoch,
+            info = RunInfo(i, row.run_id, row.finished_at, False, empty, marks[i], lookback, epoch_of[i],
                            next_rebuild[i], stat["n"] if stat else 0)
             if stat is not None and stat["d"] is not None and (epoch_date is None or stat["d"] > epoch_date):
                 epoch_date = stat["d"]
@@ -257,25 +280,6 @@ def replay(spark: SparkSession, legacy_raw: DataFrame, accepted: DataFrame, load
         "staging_mark timestamp_ntz, lookback_start date, epoch int, next_rebuild int, staging_rows long",
     )
 
-    # Staging's fill rules apply to every take: feels-like falls back to the temperature, the
-    # other measures to 0.0.
-    take_cols = [
-        "run", "id", *KEY, "latitude", "longitude", "temperature_celsius",
-        F.coalesce("apparent_temperature", "temperature_celsius").alias("apparent_temperature"),
-        *[F.coalesce(m, F.lit(0.0)).alias(m) for m in MEASURES[2:]],
-        "t", "_date",
-    ]
-    takes = all_takes.select(*take_cols)
-    ri = F.broadcast(run_info.select("run", "next_rebuild", "epoch"))
-    takes = takes.join(ri, "run")
-    wk = Window.partitionBy(*KEY).orderBy("run")
-    takes = takes.withColumn("end", F.least(F.coalesce(F.lead("run").over(wk), F.lit(r_count + 1)), F.col("next_rebuild")))
-    takes = takes.select(
-        "run", "end", "epoch", F.col("id").alias("observation_id"), *KEY, "latitude", "longitude", *MEASURES,
-        F.col("t").alias("ingested_at"), F.col("_date").alias("observation_date"),
-    )
-    takes = wh.save(takes, "replay_takes")
-
     staging = takes.where(F.col("end") > r_count).select(*STAGING_COLUMNS)
 
     # Last run of each epoch at which a date is still inside the lookback window, for the dates
