@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hourfold.session import new_workspace
 
@@ -20,3 +21,11 @@ def written(frame: DataFrame, label: str) -> DataFrame:
     path = f"{new_workspace(spark, label)}/table"
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def broadcast_if_small(frame: DataFrame, rows: int = 2_000_000) -> DataFrame:
+    """The frame, marked for broadcasting if it has at most `rows` (narrow) rows.
+
+    For a side that is counted cheaply, such as a written table; a larger one is joined by a shuffle.
+    """
+    return F.broadcast(frame) if frame.count() <= rows else frame
