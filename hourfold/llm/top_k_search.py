@@ -21,37 +21,36 @@ from pyspark.sql import functions as F
 
 from hourfold.llm.tables import read_table, written
 
-PAGE = 128  # entries of a node
+PAGE = 1_024  # entries of a node
 BLOCK = 50_000  # vectors of one tree, and queries that one task answers from it
 
 
 class Node:
     """A page of vectors (leaf) or of child nodes; distances are to the page's own centre."""
 
-    def __init__(self, points: np.ndarray, rows: np.ndarray):
+    def __init__(self, points: np.ndarray, values: np.ndarray, ids: np.ndarray, rows: np.ndarray):
         self.centre = points[rows].mean(axis=0)
         to_centre = np.linalg.norm(points[rows] - self.centre, axis=1)
         self.radius = float(to_centre.max())
         self.children: list[Node] = []
         if len(rows) <= PAGE or self.radius == 0:
-            self.rows, self.parent_distance = rows, to_centre
+            self.values, self.ids, self.parent_distance = values[rows], ids[rows], to_centre
             return
         pivots = points[rows[np.unique(np.linspace(0, len(rows) - 1, min(PAGE, 1 + len(rows) // (PAGE // 2))).astype(int))]]
         home = (np.square(pivots).sum(axis=1) - 2 * points[rows] @ pivots.T).argmin(axis=1)
         cells = [rows[home == pivot] for pivot in np.unique(home)]
         if len(cells) == 1:  # pivots that equal each other
             cells = np.array_split(rows, 2)
-        self.children = [Node(points, cell) for cell in cells]
-        self.rows = np.arange(len(self.children))
+        self.children = [Node(points, values, ids, cell) for cell in cells]
         self.centres = np.array([child.centre for child in self.children])
         self.radii = np.array([child.radius for child in self.children])
         self.parent_distance = np.linalg.norm(self.centres - self.centre, axis=1)
 
 
-def search(root: Node, points: np.ndarray, values: np.ndarray, ids: np.ndarray, query: np.ndarray, own: int, k: int) -> list[tuple[int, int]]:
-    """The k best (score, -id) other than `own`, with integer scores; nodes are visited nearest first."""
+def search(root: Node, length: float, query: np.ndarray, own: int, k: int) -> list[tuple[int, int]]:
+    """The k best (score, -id) other than `own`, nodes nearest first; `length` is that of all the tree's points, squared."""
     target = np.append(query, 0).astype(np.float64)
-    length = float(target @ target + points[0] @ points[0])
+    length += float(target @ target)
     slack = 1e-6 * (1 + length ** 0.5)
     best: list[tuple[int, int]] = []
     reach = np.inf  # distance of the k-th best so far
@@ -69,11 +68,13 @@ def search(root: Node, points: np.ndarray, values: np.ndarray, ids: np.ndarray,
                 turn += 1
                 heapq.heappush(queue, (max(0.0, d - node.radii[child]), turn, d, node.children[child]))
             continue
-        rows = node.rows[kept]
-        scores = values[rows] @ query
-        order = np.lexsort((ids[rows], -scores))[:k + 1]
-        found = [(int(scores[i]), -int(ids[rows[i]])) for i in order if ids[rows[i]] != own]
-        best = heapq.nlargest(k, best + found)
+        scores = node.values[kept] @ query if 2 * len(kept) < len(node.ids) else (node.values @ query)[kept]
+        ids = node.ids[kept]
+        if len(best) == k:
+            good = scores >= best[-1][0]
+            scores, ids = scores[good], ids[good]
+        order = np.lexsort((ids, -scores))[:k + 1]
+        best = heapq.nlargest(k, best + [(int(scores[i]), -int(ids[i])) for i in order if ids[i] != own])
         if len(best) == k:
             reach = max(0.0, length - 2 * best[-1][0]) ** 0.5
     return best
@@ -89,7 +90,10 @@ def _tree(block: pd.DataFrame) -> pd.DataFrame:
     values = _matrix(block["vector"])
     squares = np.square(values.astype(np.float64)).sum(axis=1)
     points = np.column_stack((values, np.sqrt(squares.max() - squares)))
-    tree = pickle.dumps((Node(points, np.arange(len(points))), points, values, block["vec_id"].to_numpy()))
+    largest = float(np.abs(values).max(initial=0))
+    if largest * largest * values.shape[1] < 2**52:  # then products of such vectors are exact as floats, and much faster
+        values = values.astype(np.float64)
+    tree = pickle.dumps((Node(points, values, block["vec_id"].to_numpy(), np.arange(len(points))), float(squares.max()), largest))
     return pd.DataFrame({"block": block["block"].iloc[:1], "tree": [tree]})
 
 
@@ -101,12 +105,12 @@ def _answers(k: int):
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for tree, queries in zip(batch["tree"], batch["queries"]):
-                (root, points, values, ids), (own, vectors) = pickle.loads(tree), pickle.loads(queries)
-                size = max(values.shape[1], vectors.shape[1])
-                vectors = np.pad(vectors, ((0, 0), (0, size - vectors.shape[1])))
-                if values.shape[1] < size:  # components that no vector of the tree has
-                    vectors = vectors[:, :values.shape[1]]
-                found = [(int(q), -i, s) for q, vector in zip(own, vectors) for s, i in search(root, points, values, ids, vector, q, k)]
+                (root, length, largest), (own, vectors) = pickle.loads(tree), pickle.loads(queries)
+                size = len(root.centre) - 1
+                vectors = np.pad(vectors, ((0, 0), (0, max(0, size - vectors.shape[1]))))[:, :size]  # further ones meet zeros only
+                if largest * float(np.abs(vectors).max(initial=0)) * size < 2**52:
+                    vectors = vectors.astype(np.float64)
+                found = [(int(q), -i, s) for q, vector in zip(own, vectors) for s, i in search(root, length, vector, q, k)]
                 yield pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
     return rows
 
