@@ -2,8 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from hourfold.session import new_workspace
 
@@ -29,3 +35,17 @@ def broadcast_if_small(frame: DataFrame, rows: int = 2_000_000) -> DataFrame:
     For a side that is counted cheaply, such as a written table; a larger one is joined by a shuffle.
     """
     return F.broadcast(frame) if frame.count() <= rows else frame
+
+
+def map_texts(frame: DataFrame, function: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]], schema: str, rows: int = 1_000) -> DataFrame:
+    """Like mapInPandas, with at most `rows` rows at a time.
+
+    For functions that hold several times the size of the texts they get.
+    """
+    arrow = to_arrow_schema(StructType.fromDDL(schema))
+
+    def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (batch.slice(start, rows).to_pandas() for batch in batches for start in range(0, batch.num_rows, rows))
+        for result in function(parts):
+            yield pa.RecordBatch.from_pandas(result, schema=arrow, preserve_index=False)
+    return frame.mapInArrow(mapped, schema)
