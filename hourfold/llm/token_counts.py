@@ -51,7 +51,7 @@ class _Lengths(dict):
         self.frequent, self.ids = frequent, pretoken_ids(tokenizer)
 
     def __missing__(self, pretoken: str) -> int:
-        if len(self) >= 2_000_000:
+        if len(self) >= 500_000:
             self.clear()
             self.update(self.frequent)
         self[pretoken] = length = len(self.ids.encode(pretoken)) // 4
