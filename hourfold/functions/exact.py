@@ -10,9 +10,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Working precision: 15 integer and 15 fractional digits. Sums of many readings keep every digit,
-# and a mean is carried to 19 places before the final rounding.
-WORK = T.DecimalType(30, 15)
+# Working precision: 18 integer and 20 fractional digits, enough for every digit of doubles from 0.001
+# up. Sums and means of many readings are carried at the same scale until the final rounding.
+WORK = T.DecimalType(38, 20)
 OUT = T.DecimalType(18, 2)
 
 
@@ -22,6 +22,14 @@ def exact_decimal(col: Column | str) -> Column:
     return c.try_cast(WORK)
 
 
+def mean(col: Column | str) -> Column:
+    """The mean of a decimal column, carried far enough that only the final rounding decides its digits.
+
+    Spark's own mean of a DECIMAL(18,2) is already rounded to six places.
+    """
+    return F.avg((F.col(col) if isinstance(col, str) else col).cast(T.DecimalType(30, 14)))
+
+
 def r2(col: Column) -> Column:
     """Round a decimal to two places, halves away from zero, as DECIMAL(18,2)."""
     return F.round(col, 2).try_cast(OUT)

@@ -119,8 +119,11 @@ def ingest_metrics(facts: DataFrame) -> DataFrame:
         F.sum("rate_limited").alias("rate_limited"),
         F.sum("failed").alias("failed_fetches"),
         F.sum("observations").alias("observations"),
-        F.grouping_id().alias("_g"),
+        F.grouping_id().cast("int").alias("_g"),
     )
+    # Without facts a rollup has no total; a total of zeros changes no other result.
+    zero = facts.sparkSession.range(1).select(F.lit(None).cast("string").alias("city_name"), *[F.lit(0).alias(c) for c in out.columns[1:5]], F.lit(1).alias("_g"))
+    out = out.unionByName(zero).groupBy("city_name", "_g").agg(*[F.sum(c).alias(c) for c in out.columns[1:5]])
     return out.select(
         F.when(F.col("_g") == 0, F.col("city_name")).alias("city_name"),
         *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourfold.functions import exact_decimal, r2
+from hourfold.functions import exact_decimal, mean, r2
 from hourfold.schemas import CITY_STATS_COLUMNS, DAILY_COLUMNS
 
 
@@ -52,16 +52,16 @@ def city_stats(daily: DataFrame, group_extra: list[str] | None = None) -> DataFr
         F.count_distinct("observation_date").cast("long").alias("days_tracked"),
         F.min("observation_date").alias("tracking_start_date"),
         F.max("observation_date").alias("tracking_end_date"),
-        r2(F.avg("avg_temp_celsius")).alias("avg_temp_celsius"),
+        r2(mean("avg_temp_celsius")).alias("avg_temp_celsius"),
         F.max("max_temp_celsius").alias("all_time_max_temp_celsius"),
         F.min("min_temp_celsius").alias("all_time_min_temp_celsius"),
         r2(F.max("max_temp_celsius") - F.min("min_temp_celsius")).alias("temp_range_celsius"),
-        r2(F.avg("avg_apparent_temp_celsius")).alias("avg_apparent_temp_celsius"),
+        r2(mean("avg_apparent_temp_celsius")).alias("avg_apparent_temp_celsius"),
         F.max("max_apparent_temp_celsius").alias("all_time_max_apparent_temp_celsius"),
         F.min("min_apparent_temp_celsius").alias("all_time_min_apparent_temp_celsius"),
-        r2(F.avg("avg_relative_humidity_pct")).alias("avg_relative_humidity_pct"),
+        r2(mean("avg_relative_humidity_pct")).alias("avg_relative_humidity_pct"),
         r2(F.sum("total_precipitation_mm")).alias("total_precipitation_mm"),
-        r2(F.avg("avg_wind_speed_kmh")).alias("avg_wind_speed_kmh"),
+        r2(mean("avg_wind_speed_kmh")).alias("avg_wind_speed_kmh"),
     )
     return out.select(*extra, *CITY_STATS_COLUMNS)
 

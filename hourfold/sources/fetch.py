@@ -14,6 +14,7 @@ with its attempt log.
 from __future__ import annotations
 
 import datetime as dt
+import http.client
 import sys
 import time
 import urllib.error
@@ -71,7 +72,7 @@ class HttpTransport:
                 return resp.status, resp.read().decode("utf-8")
         except urllib.error.HTTPError as err:
             return err.code, err.read().decode("utf-8", errors="replace")
-        except (urllib.error.URLError, OSError) as err:
+        except (urllib.error.URLError, http.client.HTTPException, OSError) as err:
             raise TransportError(str(err)) from err
 
 

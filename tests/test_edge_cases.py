@@ -36,26 +36,26 @@ def body(times, temp, app, hum, precip, wind, drop=()):
     return json.dumps({"latitude": 40.0, "longitude": -74.0, "hourly": hourly})
 
 
-THREE_HOURS = body(["2024-01-01T00:00", "2024-01-01T01:00", "2024-01-01T02:00"],
-                   [10.5, 11.0, None], [9.0, 10.0, None], [80, 75, 70], [0.0, 1.2, 0.5], [5.0, None, 8.0])
+FROSTY_EVENING = body(["2024-03-09T20:00", "2024-03-09T21:00", "2024-03-09T22:00", "2024-03-09T23:00"],
+                      [4.4, None, -3.2, -1.8], [1.5, 0.3, -6.0, -3.6], [61, 66, 64, None], [0.4, 7.0, 0.25, 0.0], [12.3, 9.9, 6.6, None])
 
 
-def test_three_hour_payload_to_daily_and_marts(spark):
-    parsed = parse_payload(fetches(spark, [("TestCity", THREE_HOURS)]))
+def test_payload_with_gaps_to_daily_and_marts(spark):
+    parsed = parse_payload(fetches(spark, [("Quillport", FROSTY_EVENING)]))
     obs = observation_records(parsed, carry=["requested_at"])
     rows = obs.orderBy("observed_at").collect()
-    assert len(rows) == 2
-    assert rows[0].relative_humidity_pct == 80.0 and rows[1].wind_speed_kmh == 0.0
+    assert len(rows) == 3
+    assert rows[0].relative_humidity_pct == 61.0 and rows[2].wind_speed_kmh == 0.0
     raw = merge_rows(fetch_rows(obs))
     daily = daily_rollup(staging_rows(raw)).collect()[0]
     assert (daily.avg_temp_celsius, daily.max_temp_celsius, daily.min_temp_celsius) == (
-        Decimal("10.75"), Decimal("11.00"), Decimal("10.50"))
+        Decimal("-0.20"), Decimal("4.40"), Decimal("-3.20"))
     assert (daily.avg_apparent_temp_celsius, daily.max_apparent_temp_celsius, daily.min_apparent_temp_celsius) == (
-        Decimal("9.50"), Decimal("10.00"), Decimal("9.00"))
+        Decimal("-2.70"), Decimal("1.50"), Decimal("-6.00"))
     assert (daily.avg_relative_humidity_pct, daily.total_precipitation_mm, daily.avg_wind_speed_kmh,
-            daily.hourly_readings) == (Decimal("77.50"), Decimal("1.20"), Decimal("2.50"), 2)
+            daily.hourly_readings) == (Decimal("41.67"), Decimal("0.65"), Decimal("6.30"), 3)
     d = daily_rollup(staging_rows(raw))
-    assert city_stats(d).collect()[0].temp_range_celsius == Decimal("0.50")
+    assert city_stats(d).collect()[0].temp_range_celsius == Decimal("7.60")
     ranks = day_ranks(d).collect()[0]
     assert (ranks.hottest_rank, ranks.coldest_rank, ranks.wettest_rank, ranks.most_humid_rank,
             ranks.windiest_rank) == (1, 1, 1, 1, 1)
