@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourfold.llm.shingle_sets import word_hashes
-from hourfold.llm.tables import read_table
+from hourfold.llm.tables import read_table, small_batches
 
 SAMPLE = 8_000  # positives and unlabelled texts each that the model is fitted on
 THRESHOLD = 0.3
@@ -53,14 +53,15 @@ class QualityModel:
     """Weights of standardised features."""
 
     def __init__(self, positives: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 1_000, seed: int = 11):
-        everything = np.concatenate((positives, unlabelled))
-        self.mean, self.scale = everything.mean(axis=0), everything.std(axis=0) + 1e-3
-        good, mixed = ((x - self.mean) / self.scale for x in (positives, unlabelled))
+        total = len(positives) + len(unlabelled)
+        self.mean = sum(x.sum(axis=0, dtype=np.float64) for x in (positives, unlabelled)) / total
+        self.scale = np.sqrt(sum(((x - self.mean.astype(np.float32)) ** 2).sum(axis=0, dtype=np.float64) for x in (positives, unlabelled)) / total) + 1e-3
+        good, mixed = ((x - self.mean.astype(np.float32)) / self.scale.astype(np.float32) for x in (positives, unlabelled))
         self.weights, self.bias = np.zeros(FEATURES), float(np.log(prior / (1 - prior)))
         pick, moments = np.random.default_rng(seed), np.zeros((2, FEATURES + 1))
         for step in range(1, steps + 1):
             p, u = good[pick.integers(0, len(good), 4_096)], mixed[pick.integers(0, len(mixed), 4_096)]
-            score_p, score_u = (1 / (1 + np.exp(-np.clip(x @ self.weights + self.bias, -30, 30))) for x in (p, u))
+            score_p, score_u = (1 / (1 + np.exp(-np.clip(x @ self.weights.astype(np.float32) + self.bias, -30, 30))) for x in (p, u))
             negative_risk = -np.log(1 - score_u + 1e-12).mean() + prior * np.log(1 - score_p + 1e-12).mean()
             slope_negative = np.append(score_u @ u, score_u.sum()) / len(u) - prior * np.append(score_p @ p, score_p.sum()) / len(p)
             slope_positive = prior * np.append((score_p - 1) @ p, (score_p - 1).sum()) / len(p)
@@ -84,7 +85,7 @@ def _sampled(texts: DataFrame, size: int) -> np.ndarray:
         for batch in batches:
             yield pd.DataFrame({"doc_id": batch["doc_id"], "features": [features(text).tobytes() for text in batch["text"]]})
     found = chosen.select("doc_id", "text").mapInPandas(rows, "doc_id long, features binary").orderBy("doc_id", "features").collect()
-    return np.array([np.frombuffer(row.features, np.float32) for row in found], np.float64).reshape(-1, FEATURES)
+    return np.array([np.frombuffer(row.features, np.float32) for row in found], np.float32).reshape(-1, FEATURES)
 
 
 def held_out(doc_id) -> F.Column:
@@ -116,6 +117,7 @@ def score_with(documents: DataFrame, labels: DataFrame, threshold: float = THRES
     scored on its whole text; null and empty texts get the model's score for no text. Without any label 1
     all scores are 1.
     """
+    small_batches(documents.sparkSession)
     model = documents.sparkSession.sparkContext.broadcast(train(documents, labels))
 
     @F.pandas_udf("double")

@@ -37,11 +37,22 @@ def broadcast_if_small(frame: DataFrame, rows: int = 2_000_000) -> DataFrame:
     return F.broadcast(frame) if frame.count() <= rows else frame
 
 
+def small_batches(spark: SparkSession, rows: int = 1_000) -> None:
+    """Have the session pass at most `rows` rows at a time to Python.
+
+    The usual 10,000 whole texts fill hundreds of MB in the JVM's and the worker's buffers together.
+    """
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= rows:
+        spark.conf.set(setting, str(rows))
+
+
 def map_texts(frame: DataFrame, function: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]], schema: str, rows: int = 1_000) -> DataFrame:
     """Like mapInPandas, with at most `rows` rows at a time.
 
     For functions that hold several times the size of the texts they get.
     """
+    small_batches(frame.sparkSession, rows)
     arrow = to_arrow_schema(StructType.fromDDL(schema))
 
     def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
