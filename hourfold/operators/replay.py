@@ -30,6 +30,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -38,9 +39,7 @@ from hourfold.functions import ntz_literal, r2
 from hourfold.operators.rollup import daily_rollup
 from hourfold.schemas import CITY_STATS_COLUMNS, KEY, MEASURES, STAGING_COLUMNS
 from hourfold.operators.upsert import SOURCE_BATCH, SOURCE_STORED
-
-# The run schedule is collected to the driver; it holds one row per load run.
-MAX_RUNS = 100_000
+from hourfold.plans.warehouse import Warehouse
 
 
 @dataclass
@@ -64,8 +63,15 @@ class Replay:
     versions: DataFrame
     takes: DataFrame         # key, run, end, staging columns
     staging: DataFrame       # staging after the last run
-    recomputed: DataFrame    # run, daily columns: every group written at every run
     daily: DataFrame         # daily after the last run
+    feeding: DataFrame       # takes with the last run, _to, that recomputes a daily group from them
+    workspace: Warehouse
+
+    @cached_property
+    def recomputed(self) -> DataFrame:
+        """run, daily columns: every group written at every run. Only audits of single runs need it."""
+        each = self.feeding.withColumn("run", F.explode(F.sequence("run", "_to")))
+        return self.workspace.save(daily_rollup(each.select("run", *STAGING_COLUMNS), ["run"]), "replay_daily_writes")
 
     @property
     def last_run(self) -> int:
@@ -73,15 +79,8 @@ class Replay:
 
 
 def collect_runs(load_runs: DataFrame) -> list:
-    rows = (
-        load_runs.select("run_id", "finished_at", "full_refresh")
-        .orderBy("finished_at", "run_id")
-        .limit(MAX_RUNS + 1)
-        .collect()
-    )
-    if len(rows) > MAX_RUNS:
-        raise ValueError(f"more than {MAX_RUNS} load runs; replay them in slices")
-    return rows
+    """The run schedule, one row per load run, in order."""
+    return load_runs.select("run_id", "finished_at", "full_refresh").orderBy("finished_at", "run_id").collect()
 
 
 def key_versions(legacy_raw: DataFrame, accepted: DataFrame, id_offset: Column) -> DataFrame:
@@ -164,8 +163,6 @@ def replay(spark: SparkSession, legacy_raw: DataFrame, accepted: DataFrame, load
     """Replay every load run. Intermediate tables are written to ``workspace`` (a Warehouse; a
     fresh one by default): each is read several times, and a written table both prunes columns on
     every read and survives the loss of executors."""
-    from hourfold.plans.warehouse import Warehouse
-
     wh = workspace or Warehouse(spark, label="replay")
     runs = collect_runs(load_runs)
     r_count = len(runs)
@@ -294,19 +291,11 @@ def replay(spark: SparkSession, legacy_raw: DataFrame, accepted: DataFrame, load
     feeding = takes.join(last_q, ["epoch", "observation_date"]).withColumn(
         "_to", F.least(F.col("end") - 1, F.col("last_q"))
     ).where(F.col("_to") >= F.col("run"))
-    feeding = feeding.withColumn("recompute_run", F.explode(F.sequence(F.col("run"), F.col("_to"))))
-    recomputed = wh.save(daily_rollup(feeding.select(F.col("recompute_run").alias("run"), *STAGING_COLUMNS), ["run"]),
-                         "replay_daily_writes")
-
-    wg = Window.partitionBy("city_name", "observation_date").orderBy(F.col("run").desc())
-    final_epoch_start = max(rebuild_idx)
-    daily = (
-        recomputed.where(F.col("run") >= final_epoch_start)
-        .withColumn("_rn", F.row_number().over(wg))
-        .where(F.col("_rn") == 1)
-        .drop("_rn", "run")
-    )
-    return Replay(infos, run_info, versions, takes, staging, recomputed, daily)
+
+    # Daily keeps each date as the last epoch's last run that recomputed it left it.
+    standing = feeding.where((F.col("epoch") == epoch) & (F.col("_to") == F.col("last_q")))
+    daily = daily_rollup(standing.select(*STAGING_COLUMNS))
+    return Replay(infos, run_info, versions, takes, staging, daily, feeding, wh)
 
 
 def group_versions(rep: Replay) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourfold.functions import ntz_literal
-from hourfold.operators import history, quality, replay as rp
+from hourfold.operators import history, quality, replay as rp, stray_loads
 from hourfold.operators.ranking import extreme_days
 from hourfold.operators.rollup import city_stats, daily_rollup
 from hourfold.operators.staging import staging_rows
@@ -149,3 +149,17 @@ def daily_run(spark: SparkSession, root: str) -> DataFrame:
     }
     wh.save(history.snapshot_history(rp.city_stats_by_run(rep)), "city_stats_history")
     return wh.save(quality.quality_report(tables), "quality_report")
+
+
+def snapshot_churn(spark: SparkSession, root: str) -> DataFrame:
+    return history.snapshot_churn(snapshot_history(spark, root))
+
+
+def late_batch_effect(spark: SparkSession, root: str) -> DataFrame:
+    inp, rep = run_replay(spark, root)
+    return stray_loads.late_batch_effect(inp.accepted, rep.run_info)
+
+
+def conditions_as_of(spark: SparkSession, root: str) -> DataFrame:
+    inp = Inputs(spark, root)
+    return history.conditions_as_of(inp.tables.asof_requests, rp.key_versions(inp.legacy_raw, inp.accepted, inp.id_offset))

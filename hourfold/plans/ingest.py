@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hourfold.operators import audit
 from hourfold.operators.observations import isolate_failures as _isolate, observation_records as _records
 from hourfold.operators.upsert import fetch_rows, merge_rows
+from hourfold.operators.pressure import rate_limit_pressure as _pressure
 from hourfold.plans.warehouse import Warehouse
 from hourfold.schemas import RAW_COLUMNS
 from hourfold.sources import locations as loc
@@ -77,6 +78,11 @@ def backoff_audit(spark: SparkSession, root: str) -> DataFrame:
     return audit.backoff_audit(Tables(spark, root).fetch_attempts)
 
 
+def rate_limit_pressure(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return _pressure(t.fetches, t.fetch_attempts)
+
+
 def raw_from_fetches(parsed: DataFrame) -> DataFrame:
     """Observation records of every good fetch upserted into an empty raw table."""
     records = _records(parsed, carry=["requested_at"])

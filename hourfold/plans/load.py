@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourfold.functions import ntz_literal
-from hourfold.operators import audit
+from hourfold.operators import audit, spells, stray_loads
 from hourfold.operators.conform import accepted_readings, rejected_batches
 from hourfold.operators.schema_evolution import add_missing_columns as _add_missing, sync_columns as _sync
 from hourfold.operators.maintenance import replace_by_key
@@ -15,7 +15,9 @@ from hourfold.operators.upsert import load_counts as _load_counts, merge_rows, s
 from hourfold.plans.inputs import Inputs
 from hourfold.plans.warehouse import Warehouse
 from hourfold.schemas import KEY, RAW_COLUMNS, RAW_SCHEMA, STAGING_COLUMNS, LEGACY_COLUMNS
-from hourfold.operators.rollup import observation_date
+from hourfold.operators.observations import observation_records
+from hourfold.operators.rollup import daily_rollup, observation_date
+from hourfold.sources.payloads import parse_payload
 
 REPLAY_SHIFT_DAYS = 400
 
@@ -115,3 +117,23 @@ def sync_columns(spark: SparkSession, root: str) -> DataFrame:
     batch = staging_rows(raw if mark is None else raw.where(F.col("ingested_at") > ntz_literal(mark)))
     target = _sync(wh.read("staging"), batch)
     return wh.save(replace_by_key(target, batch, ["observation_id"]), "staging_synced")
+
+
+def missing_days(spark: SparkSession, root: str) -> DataFrame:
+    daily = Warehouse(spark, label="missing_days").save(daily_rollup(staging_rows(Inputs(spark, root).raw())), "daily")
+    return spells.missing_days(daily)
+
+
+def weather_spells(spark: SparkSession, root: str) -> DataFrame:
+    return spells.weather_spells(daily_rollup(staging_rows(Inputs(spark, root).raw())))
+
+
+def retired_location_loads(spark: SparkSession, root: str) -> DataFrame:
+    t = Inputs(spark, root).tables
+    return stray_loads.retired_location_loads(t.locations, t.fetches, t.readings)
+
+
+def unloaded_fetches(spark: SparkSession, root: str) -> DataFrame:
+    inp = Inputs(spark, root)
+    records = observation_records(parse_payload(inp.tables.fetches), carry=["run_id", "requested_at"])
+    return stray_loads.unloaded_fetches(records, inp.raw())
