@@ -19,7 +19,8 @@ expressed over *versions*: the states each raw key goes through as batches arriv
 3. A staging *take* (key, run, values) is valid until the key's next take or the next full build.
    Daily recomputes at run r every group dated on or after the lookback date; within one full-build
    epoch the lookback date never decreases, so the runs at which a take feeds a recompute are one
-   contiguous range, and the recompute inputs are produced by exploding that range.
+   contiguous range. The final daily table needs only the end of that range; what single runs wrote is
+   produced by exploding it.
 
 Everything that grows with the data (versions, takes, recomputed groups) stays in Spark; window
 partitions are per key or per (city, date), whose sizes are bounded by the batches that resend one
