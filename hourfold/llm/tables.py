@@ -13,6 +13,8 @@ from pyspark.sql.types import StructType
 
 from hourfold.session import new_workspace
 
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
@@ -21,11 +23,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def written(frame: DataFrame, label: str) -> DataFrame:
     """The frame as read back from a new folder of the shared storage.
 
-    Cuts the lineage: later jobs read the files, and a lost executor costs no recomputation.
+    Cuts the lineage: later jobs read the files, and a lost executor costs no recomputation. What the
+    write shuffled is deleted when it ends, as nothing can read it again.
     """
     spark = frame.sparkSession
     path = f"{new_workspace(spark, label)}/table"
-    frame.write.parquet(path)
+    before = spark.conf.get(FREE_SHUFFLES, "false")
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        frame.write.parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
     return spark.read.schema(frame.schema).parquet(path)
 
 
@@ -37,14 +45,15 @@ def broadcast_if_small(frame: DataFrame, rows: int = 2_000_000) -> DataFrame:
     return F.broadcast(frame) if frame.count() <= rows else frame
 
 
-def small_batches(spark: SparkSession, rows: int = 1_000) -> None:
-    """Have the session pass at most `rows` rows at a time to Python.
+def small_batches(spark: SparkSession, rows: int = 1_000, size: int = 4 << 20) -> None:
+    """Have the session pass at most `rows` rows, and little more than `size` bytes, at a time to Python.
 
     The usual 10,000 whole texts fill hundreds of MB in the JVM's and the worker's buffers together.
     """
-    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    if not 0 < int(spark.conf.get(setting)) <= rows:
-        spark.conf.set(setting, str(rows))
+    for setting, most in (("maxRecordsPerBatch", rows), ("maxBytesPerBatch", size)):
+        now = spark.conf.get(f"spark.sql.execution.arrow.{setting}").lower().removesuffix("b")
+        if not now.isdigit() or not 0 < int(now) <= most:
+            spark.conf.set(f"spark.sql.execution.arrow.{setting}", str(most))
 
 
 def map_texts(frame: DataFrame, function: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]], schema: str, rows: int = 1_000) -> DataFrame:
