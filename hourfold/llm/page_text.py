@@ -26,16 +26,17 @@ BLOCK = {"address", "article", "aside", "blockquote", "body", "center", "dd", "d
          "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr", "html", "li", "main", "nav", "ol", "p", "pre", "section", "table", "td", "th", "tr", "ul"}
 CLOSES = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 SCOPE = {"ul", "ol", "dl", "table", "article", "section", "div", "main", "body", "html", "blockquote", "aside", "form"}
-NOT_TEXT = {"head", "nav", "footer", "aside", "form", "button", "select", "menu", "dialog", "svg", "canvas", "object", "video", "audio", *RAW}
+NOT_TEXT = {"head", "nav", "footer", "aside", "button", "select", "menu", "dialog", "svg", "canvas", "object", "video", "audio", *RAW}
 NOT_TEXT_NAME = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu|breadcrumbs?|sidebar|footer|masthead|cookies?|consent|notice|popup|modal"
                            r"|newsletter|subscribe|share|sharing|social|related|comments?|disqus|respond|replies|complementary|contentinfo|search)(?:$|[\s_-])", re.I)
+DISCUSSION = re.compile(r"(?:^|\s)(?:comments?|disqus|respond|replies)(?:$|\s|[_-](?!open|closed|enabled|disabled))", re.I)
 
 
 class Element:
-    __slots__ = ("tag", "parent", "content", "chars", "tags", "link_chars", "link_tags", "density", "total", "text")
+    __slots__ = ("tag", "parent", "content", "names", "chars", "tags", "link_chars", "link_tags", "density", "total", "text")
 
-    def __init__(self, tag: str, parent: Element | None, text: bool):
-        self.tag, self.parent, self.text = tag, parent, text
+    def __init__(self, tag: str, parent: Element | None, text: bool, names: str = ""):
+        self.tag, self.parent, self.text, self.names = tag, parent, text, names
         self.content: list[Element | str] = []
 
 
@@ -48,6 +49,7 @@ def parse(source: str) -> tuple[Element, list[Element]]:
         if text := source[place:mark.start() if mark else len(source)]:
             node.content.append(html.unescape(text))
         if not mark:
+            _leave_out_by_name(found)
             return root, found
         place = mark.end()
         tag = (mark[2] or "").lower()
@@ -67,8 +69,7 @@ def parse(source: str) -> tuple[Element, list[Element]]:
         while above and above.tag in closed and above.parent:
             node = above = above.parent
         names = " ".join(filter(None, (x for m in NAMED.findall(mark[3]) for x in m)))
-        child = Element(tag, node, node.text and tag not in NOT_TEXT and not (tag == "header" and not _inside_article(node))
-                        and (tag in ("body", "article", "main") or not NOT_TEXT_NAME.search(names)))
+        child = Element(tag, node, node.text and tag not in NOT_TEXT and not (tag == "header" and not _inside(node, "article", "main")), names)
         node.content.append(child)
         found.append(child)
         if tag in RAW:
@@ -78,12 +79,31 @@ def parse(source: str) -> tuple[Element, list[Element]]:
             node = child
 
 
-def _inside_article(node: Element | None) -> bool:
-    while node and node.tag not in ("article", "main"):
+def _inside(node: Element | None, *tags: str) -> bool:
+    while node and node.tag not in tags:
         node = node.parent
     return node is not None
 
 
+def _leave_out_by_name(found: list[Element]) -> None:
+    """Mark forms and elements named like page furniture as never holding main text, with all in them.
+
+    Layout names such as "no-sidebar" and forms around a whole page say nothing about the text inside, so
+    an element with a main element, an article or most of the page's text stays. Articles within an
+    article are teasers or comments and don't count, and a discussion can be longer than its article.
+    """
+    chars, holds = {}, {}
+    for node in reversed(found):
+        children = [x for x in node.content if isinstance(x, Element) and x.text]
+        chars[node] = sum(len(x.strip()) for x in node.content if isinstance(x, str)) + sum(chars[x] for x in children)
+        holds[node] = {node.tag}.intersection(("article", "main")).union(*(holds[x] for x in children))
+    for node in found[1:]:
+        named = node.tag == "form" or node.tag not in ("body", "article", "main") and NOT_TEXT_NAME.search(node.names)
+        wraps = "main" in holds[node] or not DISCUSSION.search(node.names) and (
+            2 * chars[node] > chars[found[0]] or "article" in holds[node] and not _inside(node, "article"))
+        node.text = node.text and node.parent.text and (not named or wraps)
+
+
 def measure(found: list[Element]) -> None:
     """Set density and total (the sum of the children's densities) of every element that may hold text."""
     for node in reversed(found):

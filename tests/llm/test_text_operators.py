@@ -107,6 +107,24 @@ def test_page_text():
     assert [page_text.main_text(x) for x in (None, "", "<", "<p", "</p></div>", "<nav>a</nav>", "just text")] == ["", "", "<", "", "", "", "just text"]
 
 
+def test_page_text_inside_wrappers_named_like_furniture():
+    words = lambda n: " ".join(f"word{i}" for i in range(n))
+    story = f"<p>{words(40)}</p><p>{words(50)}</p>"
+    text = words(40) + "\n\n" + words(50)
+    around = f"<div class=sidebar><p>{words(30)}</p></div><div class=related><a href=x>{words(300)}</a></div>"
+    for wrapper in ('div class="content-sidebar-wrap"', "div class=no-sidebar", "div id=has-nav", "form action=x"):
+        end = f"</{wrapper.split()[0]}>"
+        for tag in ("article", "main"):
+            assert page_text.main_text(f"<body><{wrapper}><{tag}>{story}</{tag}>{around}{end}") == text
+            assert page_text.main_text(f"<body>{around}<{wrapper}><{tag}>{story}</{tag}>{end}") == text
+        assert page_text.main_text(f"<body><{wrapper}><div>{story}</div><div class=sidebar>{words(30)}</div>{end}<p>end") == text
+    teasers = f"<div class=related><article><p>{words(20)}</article></div>"
+    comments = f"<div id=comments class=comments-area><article><p>{words(200)}</article><p>{words(300)}</div>"
+    assert page_text.main_text(f"<main><article>{story}{teasers}{comments}</article></main>") == text
+    assert page_text.main_text(f"<main><article>{story}</article>{teasers}{comments}</main>") == text
+    assert page_text.main_text(f"<body><div>{story}</div>{comments}") == text
+
+
 def test_archives_round_trip(spark, tmp_path):
     long, short = b"<p>" + b"x" * 1_200, b"<p>short"
     rows = [(1, "http://a/ b", long), (2, None, short), (3, "http://c/\r\nX: y", long), (4, "u", None), (5, "u", short), (6, "u", long), (7, "u", "é\r\n\r\n".encode() * 400)]
