@@ -125,6 +125,14 @@ def test_page_text_inside_wrappers_named_like_furniture():
     assert page_text.main_text(f"<body><div>{story}</div>{comments}") == text
 
 
+def test_page_text_after_stray_quotes():
+    """Deliberately broken tags: each ends at its >, and quoted values may hold one."""
+    texts = [f"paragraph {i} with some words" for i in range(6)]
+    for tag in ('<p class="x"">', "<p class='x''>", '<p ">', "<p it's>", '<p title=a"b>', '<p title=?a="b>', '<p title="a > b" class = \'>\'>', '<p title="a">', "<p title= >"):
+        assert page_text.main_text("<article>" + "".join(f"{tag}{text}</p>" for text in texts) + "</article>") == "\n\n".join(texts)
+    assert page_text.main_text('<article><p>one</p><p class="x>two</p><p>three</p></article>') == "one\n\ntwo\n\nthree"
+
+
 def test_archives_round_trip(spark, tmp_path):
     long, short = b"<p>" + b"x" * 1_200, b"<p>short"
     rows = [(1, "http://a/ b", long), (2, None, short), (3, "http://c/\r\nX: y", long), (4, "u", None), (5, "u", short), (6, "u", long), (7, "u", "é\r\n\r\n".encode() * 400)]
