@@ -133,6 +133,15 @@ def test_page_text_after_stray_quotes():
     assert page_text.main_text('<article><p>one</p><p class="x>two</p><p>three</p></article>') == "one\n\ntwo\n\nthree"
 
 
+def test_page_text_by_density_alone():
+    """Without article and main elements the densest subtree is the text."""
+    words = lambda n: " ".join(f"word{i}" for i in range(n))
+    links = "".join(f"<li><a href=x>link {i}</a></li>" for i in range(40))
+    story = [words(n) for n in (60, 45, 70, 30)]
+    page = f"<body><div><ul>{links}</ul></div><div><div><p>{words(4)}</p></div><div>{''.join(f'<p>{x}</p>' for x in story)}</div></div><div><p>{words(5)}</p></div>"
+    assert page_text.main_text(page) == "\n\n".join(story)
+
+
 def test_archives_round_trip(spark, tmp_path):
     long, short = b"<p>" + b"x" * 1_200, b"<p>short"
     rows = [(1, "http://a/ b", long), (2, None, short), (3, "http://c/\r\nX: y", long), (4, "u", None), (5, "u", short), (6, "u", long), (7, "u", "é\r\n\r\n".encode() * 400)]
