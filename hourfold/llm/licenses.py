@@ -5,6 +5,7 @@ Uses DataFrame functions only.
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,14 +36,39 @@ TITLES = {
     "ISC": ["ISC License", "The ISC License"],
     "0BSD": ["BSD Zero Clause License", "Zero-Clause BSD"],
     "BSD-2-Clause": ["BSD 2-Clause License", "The 2-Clause BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "The 3-Clause BSD License"],
     "Zlib": ["zlib License", "The zlib License"],
 }
+# Differences between copies in circulation, each as a pattern and what else may stand there.
+WORDINGS = [
+    (r"https?://", "http://"),
+    (r"https?://", "https://"),
+    (r"(?is)\n[^\n]*\bhow to (?:apply|use) th(?:e|is|ese) [^\n]*\n.*", "\n"),  # the appendix for authors
+    (r"(?is)\n\s*end of terms and conditions\s*\Z", "\n"),
+    (r"\n *Copyright \[yyyy\][^\n]*", ""),  # filled in, it is a copyright line
+    (r"51 Franklin Street, Fifth Floor,(\s+)Boston,(\s+)MA(\s+)02110-1301", r"59 Temple Place, Suite 330,\1Boston,\2MA\g<3>02111-1307"),
+    (r"(?m)^[123]\. (Redistributions|Neither)", r"* \1"),
+    (r"(?i)the copyright holders and contributors", "the copyright holder and contributors"),
+    (r"(?i)the copyright holder or contributors", "the copyright owner or contributors"),
+    (r"name of the copyright holder", "name of the University"),
+    (r"(?i)the copyright (?:holders?|owner)(?= (?:and|or) contributors)", "the regents"),
+    (r"(?<=\S)[ \t]*\n[ \t]*(?=\S)", " "),  # paragraphs without line breaks
+]
+
+
+def wordings(text: str) -> set[str]:
+    """The text in all combinations of its known wordings."""
+    found = {text}
+    for pattern, other in WORDINGS:
+        found |= {re.sub(pattern, other, x) for x in found}
+    return found
 
 
 def known_texts(spark: SparkSession) -> DataFrame:
-    """license_id and text: the notices, and the full texts in license_texts/ with and without a heading."""
+    """license_id and text: the notices, and the full texts in license_texts/ in their wordings, with and without a heading."""
     texts = {f.stem: f.read_text("utf-8") for f in sorted((Path(__file__).parent / "license_texts").glob("*.txt"))}
-    full = [(name, f"{title}\n{text}") for name, text in texts.items() for title in ["", *TITLES[name]]]
+    full = [(name, f"{title}\n{rights}\n{wording}") for name, text in texts.items() for wording in sorted(wordings(text))
+            for title in ["", *TITLES.get(name, [])] for rights in (["", "All rights reserved."] if name in TITLES else [""])]
     return spark.createDataFrame(NOTICES + full, "license_id string, text string")
 
 

@@ -8,6 +8,7 @@ import os
 import re
 import zlib
 from collections import defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -96,6 +97,23 @@ def test_licences(spark):
     assert [f[1] for f in found if f[0] == 5] == [None, None]
 
 
+def test_full_licence_texts(spark):
+    """Copies as they circulate: filled in, without appendix, rewrapped or with other addresses."""
+    folder = Path(licenses.__file__).parent / "license_texts"
+    text = {f.stem: f.read_text("utf-8") for f in folder.glob("*.txt")}
+    named = {"Apache-2.0", "BSD-3-Clause", "CC0-1.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "LGPL-3.0-only", "MPL-2.0"}
+    apache, bsd, gpl = text["Apache-2.0"], text["BSD-3-Clause"], text["GPL-3.0-only"]
+    copies = [*text.items(),
+              ("Apache-2.0", apache.replace("[yyyy] [name of copyright owner]", "2024 Someone")),
+              ("Apache-2.0", apache[:apache.index("APPENDIX")].replace("http:", "https:")),
+              ("BSD-3-Clause", "BSD 3-Clause License\n\nCopyright (c) 2024, Someone\nAll rights reserved.\n\n" + re.sub(r"(?m)^\d\.", "*", bsd)),
+              ("GPL-3.0-only", "\n\n".join(" ".join(x.split()) for x in gpl.split("\n\n"))),
+              (None, gpl[:len(gpl) // 2])]
+    rows = spark.createDataFrame([(i, copy) for i, (_, copy) in enumerate(copies)], "doc_id long, text string")
+    found = {r.doc_id: r.license_id for r in licenses.license_scan(rows, licenses.known_texts(spark)).collect()}
+    assert named <= set(text) and [found[i] for i in range(len(copies))] == [name for name, _ in copies]
+
+
 def test_page_text():
     words = lambda n: " ".join(f"word{i}" for i in range(n))
     page = f"""<!DOCTYPE html><html><head><title>T</title><script>var a="</p>";</script></head><body><header>Site</header><nav><a href=x>Home</a></nav>
