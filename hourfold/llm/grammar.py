@@ -1,12 +1,19 @@
-"""Probabilistic automata inferred from example strings by merging prefix-tree states (Carrasco and Oncina, 1994)."""
+"""Probabilistic automata inferred from example strings by merging prefix-tree states (Carrasco and Oncina, 1994).
+
+Character trigrams of ordinary strings say how likely a string is without such a format.
+"""
 
 from __future__ import annotations
 
 import math
 import re
+from collections import Counter
+from collections.abc import Iterable
 
 _KINDS = [(re.compile("[0-9]"), "9"), (re.compile("[a-f]"), "f"), (re.compile("[g-z]"), "z"), (re.compile("[A-F]"), "F"), (re.compile("[G-Z]"), "Z")]
 
+_CHOICES = {"9": math.log(10), "f": math.log(6), "F": math.log(6), "z": math.log(20), "Z": math.log(20)}
+
 
 def shape(text: str) -> str:
     """The text with digits and letters replaced by their kind; other characters stay."""
@@ -94,3 +101,39 @@ class Automaton:
 
     def accepts(self, text: str) -> bool:
         return self.lengths[0] <= len(text) <= self.lengths[1] and self.score(text) >= self.floor
+
+    def likelihood(self, text: str) -> float:
+        """Log-likelihood of the very characters."""
+        return self.score(text) * len(text) - sum(_CHOICES.get(symbol, 0.0) for symbol in shape(text))
+
+
+class Trigrams:
+    """Interpolated character trigrams of distinct strings; one of these, or a part of it, is judged by the others alone."""
+
+    def __init__(self, examples: Iterable[str], weight: float = 5.0, alphabet: int = 68):
+        self.examples, self.weight, self.alphabet = frozenset(examples), weight, alphabet
+        self.counts = Counter(part for example in self.examples for part in self._parts(example))
+        self.known: dict[str, float] = {}
+
+    @staticmethod
+    def _parts(text: str) -> list[tuple[str, str]]:
+        """(characters before, character) with 0 to 2 characters before, and each of these with '' for their total."""
+        text = f"  {text}"
+        return [(text[i - n:i], x) for i in range(2, len(text)) for n in (0, 1, 2) for x in (text[i], "")]
+
+    def likelihood(self, text: str, whole: str) -> float:
+        """Log-likelihood of the characters of a text that stands in a whole string."""
+        own = Counter(self._parts(whole)) if whole in self.examples else None
+        text = f"  {text}"
+        threes = (text[i - 2:i + 1] for i in range(2, len(text)))
+        if own:
+            return sum(self._chance(three, own) for three in threes)
+        return sum(self.known[three] if three in self.known else self.known.setdefault(three, self._chance(three, {})) for three in threes)
+
+    def _chance(self, three: str, own: dict[tuple[str, str], int]) -> float:
+        """Log-probability of the last character after the two before, without the counts in own."""
+        chance = 1 / self.alphabet
+        for before in ("", three[1], three[:2]):
+            seen, of = (self.counts.get(part, 0) - own.get(part, 0) for part in ((before, three[2]), (before, "")))
+            chance = (seen + self.weight * chance) / (of + self.weight)
+        return math.log(chance)

@@ -1,25 +1,35 @@
-"""Secret scans: known patterns, and further strings in the formats of the credentials these find."""
+"""Secret scans: known patterns, and further strings in the formats of the credentials these find.
+
+A string has such a format if the automaton inferred from the credentials accepts it and explains it far
+better than the character trigrams of the documents' other strings, which are nearly all words.
+"""
 
 from __future__ import annotations
 
 import hashlib
+import math
 import re
-from collections.abc import Iterator
+import zlib
+from collections.abc import Callable, Iterator
+from functools import lru_cache
+from pathlib import Path
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourfold.llm.grammar import Automaton
+from hourfold.llm.grammar import Automaton, Trigrams
 from hourfold.llm.tables import broadcast_if_small, read_table, written
 
 KINDS = ("assign", "access", "hex", "format")  # format: found by its likelihood alone
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{12,}")
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=-]{8,}")  # as credentials after a keyword
 WORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 EXAMPLES = 500  # labelled credentials of each kind that a grammar is inferred from
+ORDINARY = 20_000  # other strings that the trigrams are counted in
+ODDS = math.log(1_000)  # ordinary strings to a credential, before looking at it
 
 
 def known_spans(text: str) -> list[tuple[str, int, int, str]]:
@@ -33,52 +43,93 @@ def known_spans(text: str) -> list[tuple[str, int, int, str]]:
     return found + [("hex", *m.span(), m[0]) for m in HEX.finditer(text)]
 
 
-def candidates(text: str, known: list[tuple]) -> list[tuple[str, int, int, str]]:
-    """Other strings with letters and digits that could be credentials."""
-    return [("format", *m.span(), m[0]) for m in CANDIDATE.finditer(text)
-            if not m[0].isalpha() and any(x.isdigit() for x in m[0]) and any(x.isalpha() for x in m[0])
-            and not any(m.start() < end and start < m.end() for _, start, end, _ in known)]
+def other_strings(text: str, known: list[tuple]) -> Iterator[re.Match]:
+    """Strings apart from the known credentials that are long enough for one."""
+    return CANDIDATE.finditer(text) if not known else (m for m in CANDIDATE.finditer(text) if not any(m.start() < end and start < m.end() for _, start, end, _ in known))
 
 
 def listed(spans: list[tuple]) -> str:
     return ",".join(f"{kind}:{start}:{end}" for kind, start, end, *_ in sorted(spans, key=lambda s: (s[1], KINDS.index(s[0]), s[2])))
 
 
-def _scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _examples(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Known credentials by kind, and the ORDINARY other strings that are lowest by hash."""
+    ordinary, limit = {}, 1 << 32
     for batch in batches:
-        known = [known_spans(text or "") for text in batch["text"]]
-        other = [candidates(text or "", spans) for text, spans in zip(batch["text"], known)]
-        yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"),
-                            "found": [[dict(zip(("kind", "start", "end", "credential"), s)) for s in a + b] for a, b in zip(known, other)]})
-
-
-def infer_grammars(scanned: DataFrame) -> dict[str, Automaton]:
-    """An automaton per kind from up to EXAMPLES distinct credentials each, the lowest by hash."""
-    credentials = scanned.select(F.inline("found")).where("kind != 'format'").select("kind", "credential").distinct()
-    grammars = {}
-    for kind in KINDS[:-1]:
-        rows = credentials.where(F.col("kind") == kind).orderBy(F.xxhash64("credential"), "credential").limit(EXAMPLES).collect()
-        if len(rows) >= 20:  # fewer examples say little about a format
-            grammars[kind] = Automaton([row.credential for row in rows])
-    return grammars
+        credentials = set()
+        for text in batch["text"]:
+            known = known_spans(text or "")
+            credentials.update((kind, credential) for kind, _, _, credential in known)
+            for string in {m[0].rstrip(".") for m in other_strings(text or "", known)}.difference(ordinary):
+                if (place := zlib.crc32(string.encode())) <= limit:
+                    ordinary[string] = place
+        if len(ordinary) > 2 * ORDINARY:
+            ordinary = dict(sorted(ordinary.items(), key=lambda x: (x[1], x[0]))[:ORDINARY])
+            limit = max(ordinary.values())
+        yield pd.DataFrame(list(credentials), columns=["kind", "string"])
+    yield pd.DataFrame([("format", string) for string in ordinary], columns=["kind", "string"])
+
+
+class Formats:
+    """Automata of the known credentials, and trigrams of ordinary strings to compare them with."""
+
+    def __init__(self, credentials: list[list[str]], ordinary: list[str]):
+        self.grammars = [Automaton(examples) for examples in credentials if examples]
+        # Licence texts are plain prose; they stand in for words where the documents have few.
+        prose = " ".join(f.read_text("utf-8") for f in sorted((Path(__file__).parent / "license_texts").glob("*.txt")))
+        self.ordinary = Trigrams({*ordinary, *CANDIDATE.findall(prose)})
+
+    def accepts(self, string: str, whole: str) -> bool:
+        fitting = [g.likelihood(string) for g in self.grammars if g.lengths[0] <= len(string) <= g.lengths[1] and g.accepts(string)]
+        return bool(fitting) and max(fitting) - self.ordinary.likelihood(string, whole) > ODDS
+
+    def parts(self, string: str) -> list[tuple[int, int]]:
+        """Start and end of the credentials in a string: all of it, or what dots and equals signs bound."""
+        if not any(g.lengths[0] <= len(string) for g in self.grammars):
+            return []
+        whole = string.rstrip(".")
+        for part in dict.fromkeys((string, whole)):
+            if len(part) >= 8 and self.accepts(part, whole):
+                return [(0, len(part))]
+        return [m.span() for m in re.finditer(r"[^.=]{8,}", string) if m[0] != whole and self.accepts(m[0], whole)]
+
+
+def infer_formats(documents: DataFrame) -> Formats:
+    """Formats from up to EXAMPLES distinct credentials of each kind, the lowest by hash."""
+    found = written(documents.select("text").mapInPandas(_examples, "kind string, string string").distinct(), "secret-examples")
+
+    def lowest(kind: str, place: Column, most: int) -> list[str]:
+        return [row.string for row in found.where(F.col("kind") == kind).orderBy(place, "string").limit(most).collect()]
+    return Formats([lowest(kind, F.xxhash64("string"), EXAMPLES) for kind in KINDS[:-1]], lowest("format", F.crc32(F.col("string").cast("binary")), ORDINARY))
+
+
+def secret_finder(formats: Formats) -> Callable[[str | None], list[tuple[str, int, int, str]]]:
+    """A function that lists (kind, start, end, credential) of all credentials in a text."""
+    parts = lru_cache(100_000)(formats.parts)
+
+    def find(text: str | None) -> list[tuple[str, int, int, str]]:
+        known = known_spans(text or "")
+        return known + [("format", m.start() + start, m.start() + end, m[0][start:end])
+                        for m in other_strings(text or "", known) for start, end in parts(m[0])]
+    return find
 
 
 def secret_spans(documents: DataFrame) -> DataFrame:
     """Credentials in every whole text: doc_id and found, an array of (kind, start, end, credential).
 
-    Kinds are assign, access and hex for the three patterns and format for strings that an automaton
-    inferred from these accepts. Positions are code points, ends exclusive. Null and empty texts have
-    none. Every input row gives one row.
+    Kinds are assign, access and hex for the three patterns and format for strings in the formats
+    inferred from these. Positions are code points, ends exclusive. Null and empty texts have none.
+    Every input row gives one row.
     """
-    kind = "doc_id long, found array<struct<kind: string, start: long, end: long, credential: string>>"
-    scanned = written(documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInPandas(_scan, kind), "secret-candidates")
-    grammars = documents.sparkSession.sparkContext.broadcast(infer_grammars(scanned))
+    formats = documents.sparkSession.sparkContext.broadcast(infer_formats(documents))
 
-    def decide(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        find = secret_finder(formats.value)
         for batch in batches:
-            kept = [[s for s in found if s["kind"] != "format" or any(g.accepts(s["credential"]) for g in grammars.value.values())] for found in batch["found"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "found": kept})
-    return scanned.mapInPandas(decide, kind)
+            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"),
+                                "found": [[dict(zip(("kind", "start", "end", "credential"), s)) for s in find(text)] for text in batch["text"]]})
+    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInPandas(
+        rows, "doc_id long, found array<struct<kind: string, start: long, end: long, credential: string>>")
 
 
 def secret_report(documents: DataFrame) -> DataFrame:

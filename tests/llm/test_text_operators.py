@@ -87,6 +87,24 @@ def test_secret_patterns_and_inferred_formats(spark):
     assert clean[0] == 'é password = "[secret]" end' and clean[101] is None and clean[107] == rows[-1][1]
 
 
+@pytest.mark.parametrize("letters, sizes, labelled", [("abcdefghijklmnopqrstuvwxyz", (10, 12), 40), ("abcdefghijkmnpqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ23456789", (8, 11), 40),
+                                                      ("abcdefghijklmnopqrstuvwxyz0123456789.", (14, 14), 40), ("abcdefghijklmnopqrstuvwxyz0123456789", (9, 9), 5)])
+def test_short_and_plain_credentials_without_their_keyword(spark, letters, sizes, labelled):
+    """The passwords are random strings made up for the test."""
+    rng = np.random.default_rng(3)
+    password = lambda: "x" + "".join(rng.choice(list(letters), rng.integers(sizes[0], sizes[1] + 1) - 2)) + "q"
+    prose = "Disgusting backgrounds everywhere. Understand government statistics, quality-controlled: international development version1.2 of 2024-01-01."
+    rows = [(i, f"password: {password()} {prose}") for i in range(labelled)]
+    alone = {100 + i: password() for i in range(20)}
+    rows += [(i, f"{prose} {x}. {prose}") for i, x in alone.items()]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: [s.credential for s in r.found if s.kind == "format"] for r in secrets.secret_spans(frame).collect()}
+    assert not any(found[i] for i in range(labelled)) and all(found[i] in ([x], []) for i, x in alone.items())
+    assert sum(found[i] == [x] for i, x in alone.items()) >= 10  # few examples tell a format only roughly
+    masked = {r.doc_id: r.text for r in secrets.redacted(frame).collect()}
+    assert all(masked[i] == f"{prose} {'[secret]' if found[i] else x}. {prose}" for i, x in alone.items())
+
+
 def test_licences(spark):
     mit = next(text for name, text in ((r.license_id, r.text) for r in licenses.known_texts(spark).collect()) if name == "MIT" and len(text) > 200)
     wrapped = "Copyright (c) 2024 Someone\n\n" + re.sub("(.{60}) ", r"\1\n", mit.upper()).replace('"', "'")
