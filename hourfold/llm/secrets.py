@@ -15,11 +15,12 @@ from functools import lru_cache
 from pathlib import Path
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourfold.llm.grammar import Automaton, Trigrams
-from hourfold.llm.tables import broadcast_if_small, read_table, written
+from hourfold.llm.tables import read_table, small_batches, written
 
 KINDS = ("assign", "access", "hex", "format")  # format: found by its likelihood alone
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
@@ -147,12 +148,20 @@ def secret_report(documents: DataFrame) -> DataFrame:
 
 def redacted(documents: DataFrame, mask: str = "[secret]") -> DataFrame:
     """The documents with every credential masked in text; other columns stay as they are."""
-    found = secret_spans(documents).select(F.col("doc_id").alias("_doc_id"), F.explode("found.credential").alias("credential"))
-    found = written(found.groupBy("_doc_id").agg(F.collect_set("credential").alias("_credentials")), "secrets-found")
-    longest_first = F.array_sort("_credentials", lambda a, b: F.length(b) - F.length(a))
-    masked = F.aggregate(longest_first, F.col("text"), lambda text, secret: F.replace(text, secret, F.lit(mask)))
-    joined = documents.join(broadcast_if_small(found), F.col("doc_id") == F.col("_doc_id"), "left")
-    return joined.withColumn("text", F.when(F.col("_credentials").isNotNull(), masked).otherwise(F.col("text"))).select(*documents.columns)
+    small_batches(documents.sparkSession)
+    formats = documents.sparkSession.sparkContext.broadcast(infer_formats(documents))
+    place = documents.columns.index("text")
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        find = secret_finder(formats.value)
+        for batch in batches:
+            texts = batch.column(place).to_pylist()
+            for i, text in enumerate(texts):
+                for credential in sorted({s[3] for s in find(text)}, key=len, reverse=True):
+                    texts[i] = texts[i].replace(credential, mask)
+            field = batch.schema.field(place)
+            yield batch.set_column(place, field, pa.array(texts, field.type))
+    return documents.mapInArrow(rows, documents.schema)
 
 
 def document_secrets(spark, folder: str) -> DataFrame:

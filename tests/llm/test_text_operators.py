@@ -87,6 +87,13 @@ def test_secret_patterns_and_inferred_formats(spark):
     assert clean[0] == 'é password = "[secret]" end' and clean[101] is None and clean[107] == rows[-1][1]
 
 
+def test_masking_without_a_doc_id(spark):
+    """The credentials are made up for the test."""
+    rows = [(None, "password=abcd1234", 1.5), (None, None, None), (7, "token: abcd1234 abcd1234", 2.5), (7, "plain", 3.5)]
+    masked = secrets.redacted(spark.createDataFrame(rows, "doc_id long, text string, other double")).collect()
+    assert {tuple(r) for r in masked} == {(None, "password=[secret]", 1.5), (None, None, None), (7, "token: [secret] [secret]", 2.5), (7, "plain", 3.5)}
+
+
 @pytest.mark.parametrize("letters, sizes, labelled", [("abcdefghijklmnopqrstuvwxyz", (10, 12), 40), ("abcdefghijkmnpqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ23456789", (8, 11), 40),
                                                       ("abcdefghijklmnopqrstuvwxyz0123456789.", (14, 14), 40), ("abcdefghijklmnopqrstuvwxyz0123456789", (9, 9), 5)])
 def test_short_and_plain_credentials_without_their_keyword(spark, letters, sizes, labelled):
