@@ -29,9 +29,11 @@ BLOCK = 4 << 20  # bytes of text that are handled together; a longer document is
 SLICE = 1 << 20  # starts that are hashed at a time
 PART = 64 << 20  # bytes of text whose anchors or suffixes one task compares
 NO_ID = np.iinfo(np.int64).max  # rows without an id count as later than all others
-UNLIKE, WHOLE, PARTLY = range(3)  # what a stretch has in common with other documents
+FREQUENT = 20_000  # kinds of stretches with one anchor that one task compares; the suffixes of others are dealt singly
+UNLIKE, WHOLE, PARTLY, OFTEN = range(4)  # what a stretch has in common with other documents
 BLOCKS = "block long, ids binary, sizes binary, text binary"
-SENT = "block long, bucket int, a binary, b binary, c binary"
+ASKED = ["block", "bucket", "items", "a", "b", "c"]
+QUESTIONS = "block long, bucket int, items int, a binary, b binary, c binary"
 ANSWERS = "block long, bucket int, answer binary"
 KEPT = "doc_id long, n_bytes long, removed array<struct<start:long,end:long>>, kept binary"
 
@@ -95,30 +97,46 @@ class Block:
             found.append(s._replace(first=s.first + start, last=s.last + start))
         return Stretches(*map(np.concatenate, zip(*found)))
 
-    def suffixes(self, states: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """The starts in partly shared stretches, their documents, their classes of equal strings, and a start of each class."""
-        part = states == PARTLY
+    def suffixes(self, states: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The starts in partly shared stretches, their documents, and keys that equal strings have in common.
+
+        The key is the anchor, so that neighbours stay together, or a hash of the string for frequent anchors.
+        """
+        part = (states == PARTLY) | (states == OFTEN)
         sizes = (self.stretches.last - self.stretches.first + 1)[part]
-        starts = np.arange(sizes.sum()) + np.repeat(self.stretches.first[part] - np.cumsum(sizes) + sizes, sizes)
-        order, fresh = suffix_order(self.text, starts, WIDTH)
-        classes = np.empty(len(starts), np.int64)
-        classes[order] = np.cumsum(fresh) - 1
-        return starts, np.repeat(self.owner[part], sizes), classes, starts[order[fresh]]
+        starts = _ranges(self.stretches.first[part], sizes)
+        keys, often = np.repeat(self.stretches.anchor[part], sizes), np.repeat(states[part] == OFTEN, sizes)
+        keys[often] = _string_hashes(self.text, starts[often])
+        return starts, np.repeat(self.owner[part], sizes), keys
 
 
-def _least(values: np.ndarray, classes: np.ndarray, count: int) -> np.ndarray:
-    """The smallest value of each class."""
-    found = np.full(count, NO_ID)
-    np.minimum.at(found, classes, values)
-    return found
+class Classes:
+    """Equal items of a block: the class of each, its earliest document, and its first item in that one, which asks for all.
 
+    Items are asked about by bucket of their keys; `parts` has (bucket, from, to) in the order of `asking`.
+    """
 
-def _dealt(hashes: np.ndarray, buckets: int) -> tuple[np.ndarray, list[tuple[int, int, int]]]:
-    """An order by bucket of the hashes, and (bucket, from, to) of each bucket in that order."""
-    bucket = ((hashes >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
-    order = np.argsort(bucket, kind="stable")
-    cuts = [0, *(np.flatnonzero(np.diff(bucket[order])) + 1).tolist(), len(order)]
-    return order, [(int(bucket[order[a]]), a, b) for a, b in zip(cuts, cuts[1:]) if b > a]
+    def __init__(self, number: np.ndarray, owner: np.ndarray, keys: np.ndarray, buckets: int):
+        self.number, self.owner = number, owner
+        self.earliest = np.full(number.max() + 1 if len(number) else 0, NO_ID)
+        np.minimum.at(self.earliest, number, owner)
+        own = np.flatnonzero(owner == self.earliest[number])[::-1]
+        shown = np.empty(len(self.earliest), np.int64)
+        shown[number[own]] = own
+        shown.sort()
+        bucket = ((keys[shown] >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
+        order = np.argsort(bucket, kind="stable")
+        self.asking, bucket = shown[order], bucket[order]
+        cuts = [0, *(np.flatnonzero(np.diff(bucket)) + 1).tolist(), len(order)]
+        self.parts = [(int(bucket[a]), a, b) for a, b in zip(cuts, cuts[1:]) if b > a]
+
+    def answers(self, found) -> np.ndarray:
+        """The answer for each item; WHOLE also where the block itself has an earlier document."""
+        states = np.zeros(len(self.earliest), np.uint8)
+        if len(states):
+            told = b"".join(a["answer"] for a in sorted(found, key=lambda a: a["bucket"]))
+            states[self.number[self.asking]] = np.frombuffer(told, np.uint8)
+        return np.where(self.owner > self.earliest[self.number], np.uint8(WHOLE), states[self.number])
 
 
 def _string_hashes(text: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -128,14 +146,6 @@ def _string_hashes(text: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return total
 
 
-def _answered(answers, order: np.ndarray, dtype) -> np.ndarray:
-    """The answers of all buckets, back in the order of what was asked."""
-    found = np.empty(len(order), dtype)
-    if len(order):
-        found[order] = np.concatenate([np.frombuffer(a["answer"], dtype) for a in sorted(answers, key=lambda a: a["bucket"])])
-    return found
-
-
 def _blocks(documents: DataFrame) -> DataFrame:
     """The texts as written blocks, so that each later step finds the same documents in them."""
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -157,70 +167,91 @@ def _blocks(documents: DataFrame) -> DataFrame:
     return written(map_texts(documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), rows, BLOCKS), "text-blocks")
 
 
-def _send_anchors(buckets: int):
+def _stretch_classes(block: Block, buckets: int) -> Classes:
+    return Classes(np.unique(block.stretches.whole, return_inverse=True)[1], block.owner, block.stretches.anchor, buckets)
+
+
+def _suffix_classes(block: Block, states: np.ndarray, buckets: int) -> tuple[np.ndarray, Classes]:
+    starts, owner, keys = block.suffixes(states)
+    order, fresh = suffix_order(block.text, starts, WIDTH)
+    number = np.empty(len(starts), np.int64)
+    number[order] = np.cumsum(fresh) - 1
+    return starts, Classes(number, owner, keys, buckets)
+
+
+def _ask_stretches(buckets: int):
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for row in (row for batch in batches for row in batch.itertuples()):
             block = Block(row)
-            order, parts = _dealt(block.stretches.anchor, buckets)
-            anchor, whole, owner = block.stretches.anchor[order].astype(np.uint32), block.stretches.whole[order], block.owner[order]
-            yield pd.DataFrame([(row.block, bucket, anchor[a:b].tobytes(), whole[a:b].tobytes(), owner[a:b].tobytes())
-                                for bucket, a, b in parts], columns=["block", "bucket", "a", "b", "c"])
+            classes = _stretch_classes(block, buckets)
+            at = classes.asking
+            anchor, whole, owner = block.stretches.anchor[at].astype(np.uint32), block.stretches.whole[at], block.owner[at]
+            yield pd.DataFrame([(row.block, bucket, b - a, anchor[a:b].tobytes(), whole[a:b].tobytes(), owner[a:b].tobytes())
+                                for bucket, a, b in classes.parts], columns=ASKED)
     return rows
 
 
-def _arrived(batches: Iterator[pd.DataFrame], *types) -> tuple[list[tuple[int, int]], np.ndarray, list[np.ndarray]]:
-    """All rows that a task got: their (block, bucket), the bounds of their values, and the columns joined."""
-    rows = [row for batch in batches for row in zip(*[batch[c] for c in ("block", "bucket", "a", "b", "c")])]
-    columns = [np.frombuffer(b"".join(row[2 + i] for row in rows), t) for i, t in enumerate(types)]
-    return [row[:2] for row in rows], np.cumsum([0] + [len(row[4]) // 8 for row in rows]), columns
+def _arrived(batches: Iterator[pd.DataFrame], *types) -> tuple[list[tuple], list[np.ndarray]]:
+    """All rows that a task got: (block, bucket, number of items) of each, and their columns joined."""
+    rows = [row for batch in batches for row in zip(*[batch[c] for c in ASKED])]
+    return [row[:3] for row in rows], [np.frombuffer(b"".join(row[3 + i] for row in rows), t) for i, t in enumerate(types)]
 
 
-def _replies(asked: list[tuple[int, int]], bounds: np.ndarray, values: np.ndarray) -> pd.DataFrame:
-    return pd.DataFrame([(*who, values[a:b].tobytes()) for who, a, b in zip(asked, bounds, bounds[1:])], columns=["block", "bucket", "answer"])
+def _replies(asked: list[tuple], states: np.ndarray) -> pd.DataFrame:
+    bounds = np.cumsum([0] + [items for *_, items in asked])
+    return pd.DataFrame([(block, bucket, states[a:b].tobytes()) for (block, bucket, _), a, b in zip(asked, bounds, bounds[1:])],
+                        columns=["block", "bucket", "answer"])
 
 
-def _compare_stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _compare_stretches(batches: Iterator[pd.DataFrame], frequent: int) -> Iterator[pd.DataFrame]:
     """Tell for each stretch whether an earlier document has it whole, or others may share a part of it."""
-    asked, bounds, (anchor, whole, owner) = _arrived(batches, np.uint32, np.uint64, np.int64)
-    if not len(owner):
+    asked, (anchor, whole, owner) = _arrived(batches, np.uint32, np.uint64, np.int64)
+    if not asked:
         return
     order = np.lexsort((owner, whole, anchor))
     anchor, whole, owner = anchor[order], whole[order], owner[order]
     new_anchor = np.append(True, anchor[1:] != anchor[:-1])
     new_whole = new_anchor | np.append(True, whole[1:] != whole[:-1])
-    classes, groups = np.cumsum(new_whole) - 1, np.cumsum(new_anchor) - 1
     heads = np.flatnonzero(new_anchor)
-    several = np.add.reduceat(new_whole, heads) > 1
-    several &= np.minimum.reduceat(owner, heads) != np.maximum.reduceat(owner, heads)
+    kinds = np.add.reduceat(new_whole.astype(np.int64), heads)
+    shared = (kinds > 1) & (np.minimum.reduceat(owner, heads) != np.maximum.reduceat(owner, heads))
+    group = np.where(shared, np.where(kinds > frequent, OFTEN, PARTLY), UNLIKE)[np.cumsum(new_anchor) - 1]
     states = np.empty(len(order), np.uint8)
-    states[order] = np.where(owner > owner[new_whole][classes], WHOLE, np.where(several[groups], PARTLY, UNLIKE))
-    yield _replies(asked, bounds, states)
+    states[order] = np.where(owner > owner[new_whole][np.cumsum(new_whole) - 1], WHOLE, group)
+    yield _replies(asked, states)
+
 
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """All places of the ranges, one range behind the other."""
+    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
 
-def _send_suffixes(buckets: int):
+
+def _ask_suffixes(buckets: int):
+    """Neighbouring suffixes travel as one piece of text; b has the number of suffixes of each piece."""
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for row in (row for batch in batches for row in batch.itertuples()):
             block = Block(row)
-            states = _answered(row.states, _dealt(block.stretches.anchor, buckets)[0], np.uint8)
-            _, owner, classes, starts = block.suffixes(states)
-            order, parts = _dealt(_string_hashes(block.text, starts), buckets)
-            owner, starts = _least(owner, classes, len(starts))[order], starts[order]
-            for bucket, a, b in parts:
-                strings = block.text[starts[a:b, None] + np.arange(WIDTH)].tobytes()
-                yield pd.DataFrame({"block": [row.block], "bucket": [bucket], "a": [strings], "b": [b""], "c": [owner[a:b].tobytes()]})
+            starts, classes = _suffix_classes(block, _stretch_classes(block, buckets).answers(row.states), buckets)
+            for bucket, a, b in classes.parts:
+                at = classes.asking[a:b]
+                heads = np.flatnonzero(np.append(True, np.diff(starts[at]) != 1))
+                sizes = np.diff(np.append(heads, len(at)))
+                text = block.text[_ranges(starts[at][heads], sizes + WIDTH - 1)]
+                yield pd.DataFrame([(row.block, bucket, b - a, text.tobytes(), sizes.tobytes(), classes.owner[at[heads]].tobytes())], columns=ASKED)
     return rows
 
 
 def _compare_suffixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Tell for each string the earliest document that has it."""
-    asked, bounds, (text, _, owner) = _arrived(batches, np.uint8, np.uint8, np.int64)
-    if not len(owner):
+    """Tell for each suffix whether an earlier document has its first WIDTH bytes."""
+    asked, (text, sizes, owner) = _arrived(batches, np.uint8, np.int64, np.int64)
+    if not asked:
         return
-    order, fresh = suffix_order(text, np.arange(len(owner)) * WIDTH, WIDTH)
-    classes = np.cumsum(fresh) - 1
-    earliest = np.empty_like(owner)
-    earliest[order] = _least(owner[order], classes, classes[-1] + 1)[classes]
-    yield _replies(asked, bounds, earliest)
+    order, fresh = suffix_order(text, _ranges(np.cumsum(sizes + WIDTH - 1) - sizes - WIDTH + 1, sizes), WIDTH)
+    owner = np.repeat(owner, sizes)[order]
+    earliest = np.minimum.reduceat(owner, np.flatnonzero(fresh))
+    states = np.empty(len(order), np.uint8)
+    states[order] = np.where(owner > earliest[np.cumsum(fresh) - 1], WHOLE, UNLIKE)
+    yield _replies(asked, states)
 
 
 def _cut(buckets: int):
@@ -228,11 +259,9 @@ def _cut(buckets: int):
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for row in (row for batch in batches for row in batch.itertuples()):
             block = Block(row)
-            states = _answered(row.states, _dealt(block.stretches.anchor, buckets)[0], np.uint8)
-            starts, owner, classes, shown = block.suffixes(states)
-            earliest = _answered(row.earliest, _dealt(_string_hashes(block.text, shown), buckets)[0], np.int64)
-            again = starts[earliest[classes] < owner]
-            whole = states == WHOLE
+            states = _stretch_classes(block, buckets).answers(row.states)
+            starts, classes = _suffix_classes(block, states, buckets)
+            again, whole = starts[classes.answers(row.suffixes) == WHOLE], states == WHOLE
             depth = np.zeros(len(block.text) + 1, np.int64)
             np.add.at(depth, np.append(block.stretches.first[whole], again), 1)
             np.add.at(depth, np.append(block.stretches.last[whole], again) + WIDTH, -1)
@@ -249,19 +278,20 @@ def _kept(doc_id: int, start: int, end: int, text: np.ndarray, gone: np.ndarray)
             text[start:end][~gone].tobytes())
 
 
-def _asked(blocks: DataFrame, send, compare, buckets: int, label: str) -> DataFrame:
+def _asked(blocks: DataFrame, ask, compare, buckets: int, label: str) -> DataFrame:
     """What comes back to each block, as (block, a list of answers by bucket)."""
-    answers = written(blocks.mapInPandas(send(buckets), SENT).repartition(buckets, "bucket").mapInPandas(compare, ANSWERS), label)
+    answers = written(blocks.mapInPandas(ask(buckets), QUESTIONS).repartition(buckets, "bucket").mapInPandas(compare, ANSWERS), label)
     return answers.groupBy("block").agg(F.collect_list(F.struct("bucket", "answer")).alias(label))
 
 
-def without_repeated_passages(documents: DataFrame) -> DataFrame:
+def without_repeated_passages(documents: DataFrame, frequent: int = FREQUENT) -> DataFrame:
     """Every text without the bytes of passages that a document with a smaller doc_id holds too.
 
     A byte goes if a string of 50 bytes that covers it also stands in a document with a smaller id. Texts
     count as UTF-8 and as they come in, not as they are after cuts. Returns doc_id, n_bytes, removed (the
     spans of bytes that go) and kept (the bytes that stay, which may be cut within a character). Null
     texts are empty. Rows with equal ids don't cut each other; those with a null id come last and cut none.
+    An anchor with over `frequent` kinds of stretches is spread over tasks, with the same result.
     Equal anchors and stretches are told by 64-bit hashes, the suffixes by their bytes.
     """
     spark = documents.sparkSession
@@ -269,14 +299,14 @@ def without_repeated_passages(documents: DataFrame) -> DataFrame:
     small_batches(spark)
     size = blocks.agg(F.sum(F.length("text").cast("long"))).first()[0] or 0
     buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // PART)
-    known = blocks.join(_asked(blocks, _send_anchors, _compare_stretches, buckets, "states"), "block", "left")
-    earliest = _asked(known, _send_suffixes, _compare_suffixes, buckets, "earliest")
-    return known.join(earliest, "block", "left").mapInPandas(_cut(buckets), KEPT)
+    known = blocks.join(_asked(blocks, _ask_stretches, lambda batches: _compare_stretches(batches, frequent), buckets, "states"), "block", "left")
+    suffixes = _asked(known, _ask_suffixes, _compare_suffixes, buckets, "suffixes")
+    return known.join(suffixes, "block", "left").mapInPandas(_cut(buckets), KEPT)
 
 
-def passage_report(documents: DataFrame) -> DataFrame:
+def passage_report(documents: DataFrame, frequent: int = FREQUENT) -> DataFrame:
     """Per document its size, the bytes and spans that repeat earlier documents, and a digest of the rest."""
-    found = without_repeated_passages(documents)
+    found = without_repeated_passages(documents, frequent)
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
                         F.sha2("kept", 256).alias("kept_sha256"))

@@ -30,8 +30,8 @@ def expected(rows):
     return sorted(found, key=str)
 
 
-def found(frame):
-    return sorted(map(tuple, rb.passage_report(frame).collect()), key=str)
+def found(frame, *frequent):
+    return sorted(map(tuple, rb.passage_report(frame, *frequent).collect()), key=str)
 
 
 def test_suffixes_are_in_the_order_of_their_first_bytes():
@@ -46,8 +46,9 @@ def test_suffixes_are_in_the_order_of_their_first_bytes():
         assert fresh.tolist() == [i == 0 or strings[i] != strings[i - 1] for i in range(len(strings))]
 
 
-def test_pieces_of_other_texts(spark, monkeypatch):
-    """Documents are put together from pieces of a few phrases, in blocks of very different sizes."""
+@pytest.mark.parametrize("frequent", [3, 20_000])
+def test_pieces_of_other_texts(spark, monkeypatch, frequent):
+    """Documents are put together from pieces of a few phrases, in small blocks."""
     monkeypatch.setattr(rb, "BLOCK", 3_000)
     rng = random.Random(3)
     phrases = ["".join(rng.choice("abcdefgh é\n") for _ in range(400)) for _ in range(6)] + ["-" * 300, "ab" * 150]
@@ -61,7 +62,7 @@ def test_pieces_of_other_texts(spark, monkeypatch):
     rows += [(1_000, None), (1_001, ""), (None, phrases[0]), (None, phrases[0]), (7, phrases[0]), (7, phrases[0]), (-5, phrases[1] * 20)]
     rng.shuffle(rows)
     frame = spark.createDataFrame([(*row, b"x", 1) for row in rows], "doc_id long, text string, kept binary, block int").repartition(6)
-    assert found(frame) == expected(rows)
+    assert found(frame, frequent) == expected(rows)
     assert found(frame.limit(0)) == []
 
 
