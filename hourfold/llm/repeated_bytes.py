@@ -1,7 +1,7 @@
 """Removing passages that an earlier document already holds, byte for byte, by sorting suffixes.
 
 All suffixes of a corpus are far more than its text, so most are settled before the sort. Every string of
-WIDTH bytes has an anchor, the 16 bytes in it with the lowest hash, wherever it stands. Neighbouring
+WIDTH bytes has an anchor, the GRAM bytes in it with the lowest hash, wherever it stands. Neighbouring
 starts with one anchor make a stretch. Stretches whose anchor occurs in no other document repeat nothing,
 and equal stretches repeat each other whole. What stretches with equal anchors share in part is found by
 sorting the suffixes that start in them: first within a block of documents, then over all blocks.
@@ -24,9 +24,9 @@ from hourfold.llm.suffix_order import suffix_order, words_at
 from hourfold.llm.tables import map_texts, read_table, small_batches, written
 
 WIDTH = 50  # bytes of the shortest passage that counts
-GRAM = 16
-BLOCK = 4 << 20  # bytes of text that are handled together; a longer document is a block by itself
-SLICE = 1 << 20  # starts that are hashed at a time
+GRAM = 24
+BLOCK = 1 << 20  # bytes of text that are handled together; a longer document is a block by itself
+SLICE = 1 << 15  # starts that are hashed at a time, few enough for the processor's cache
 PART = 64 << 20  # bytes of text whose anchors or suffixes one task compares
 NO_ID = np.iinfo(np.int64).max  # rows without an id count as later than all others
 FREQUENT = 20_000  # kinds of stretches with one anchor that one task compares; the suffixes of others are dealt singly
@@ -56,8 +56,11 @@ def _powers(base: int, size: int) -> np.ndarray:
 def _stretches_of_slice(text: np.ndarray, inside: np.ndarray) -> Stretches:
     """text: the bytes from some start on, WIDTH - 1 more than `inside`, which tells the starts that count."""
     eight = np.ndarray(len(text) - 7, "<u8", text, strides=(1,))
-    gram = eight[:-8] * np.uint64(0x9E3779B97F4A7C15) + eight[8:] * np.uint64(0xC2B2AE3D27D4EB4F)
-    gram ^= gram >> np.uint64(32)
+    gram = np.zeros(len(text) - GRAM + 1, np.uint64)
+    for offset in range(0, GRAM, 8):
+        gram *= np.uint64(0xC2B2AE3D27D4EB4F)
+        gram += eight[offset:offset + len(gram)]
+        gram ^= gram >> np.uint64(29)
     gram *= np.uint64(0xD6E8FEB86659FD93)
     gram ^= gram >> np.uint64(32)
     least, covered = gram, 1
@@ -208,16 +211,20 @@ def _compare_stretches(batches: Iterator[pd.DataFrame], frequent: int) -> Iterat
     asked, (anchor, whole, owner) = _arrived(batches, np.uint32, np.uint64, np.int64)
     if not asked:
         return
-    order = np.lexsort((owner, whole, anchor))
-    anchor, whole, owner = anchor[order], whole[order], owner[order]
-    new_anchor = np.append(True, anchor[1:] != anchor[:-1])
-    new_whole = new_anchor | np.append(True, whole[1:] != whole[:-1])
-    heads = np.flatnonzero(new_anchor)
-    kinds = np.add.reduceat(new_whole.astype(np.int64), heads)
-    shared = (kinds > 1) & (np.minimum.reduceat(owner, heads) != np.maximum.reduceat(owner, heads))
-    group = np.where(shared, np.where(kinds > frequent, OFTEN, PARTLY), UNLIKE)[np.cumsum(new_anchor) - 1]
-    states = np.empty(len(order), np.uint8)
-    states[order] = np.where(owner > owner[new_whole][np.cumsum(new_whole) - 1], WHOLE, group)
+    order = np.argsort(anchor)
+    same = anchor[order[1:]] == anchor[order[:-1]]
+    order = order[np.append(same, False) | np.append(False, same)]  # the others share nothing
+    order = order[np.lexsort((owner[order], whole[order], anchor[order]))]
+    states = np.full(len(anchor), UNLIKE, np.uint8)
+    if len(order):
+        anchor, whole, owner = anchor[order], whole[order], owner[order]
+        new_anchor = np.append(True, anchor[1:] != anchor[:-1])
+        new_whole = new_anchor | np.append(True, whole[1:] != whole[:-1])
+        heads = np.flatnonzero(new_anchor)
+        kinds = np.add.reduceat(new_whole.astype(np.int64), heads)
+        shared = (kinds > 1) & (np.minimum.reduceat(owner, heads) != np.maximum.reduceat(owner, heads))
+        group = np.where(shared, np.where(kinds > frequent, OFTEN, PARTLY), UNLIKE)[np.cumsum(new_anchor) - 1]
+        states[order] = np.where(owner > owner[new_whole][np.cumsum(new_whole) - 1], WHOLE, group)
     yield _replies(asked, states)
 
 

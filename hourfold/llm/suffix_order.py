@@ -69,7 +69,7 @@ def suffix_order(text: np.ndarray, starts: np.ndarray, depth: int) -> tuple[np.n
     for offset in range(0, SHALLOW, 8):  # tied: places in the order whose suffix equals a neighbour's so far
         group = np.cumsum(fresh)[tied]
         key = words_at(text, starts[order[tied]] + offset)
-        turn = np.lexsort((key, group))
+        turn = np.lexsort((key, group)) if offset else np.argsort(key)
         order[tied], key = order[tied][turn], key[turn]
         fresh[tied[1:]] |= key[1:] != key[:-1]
         tied = np.flatnonzero(~fresh | ~np.append(fresh[1:], True))
