@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import numpy as np
 
-SHALLOW = 24  # bytes that quicksort compares
+SHALLOW = 32  # bytes that quicksort compares
 
 
 def words_at(text: np.ndarray, places: np.ndarray) -> np.ndarray:
