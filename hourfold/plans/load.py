@@ -5,11 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourfold.functions import ntz_literal
 from hourfold.operators import audit, spells, stray_loads
 from hourfold.operators.conform import accepted_readings, rejected_batches
-from hourfold.operators.schema_evolution import add_missing_columns as _add_missing, sync_columns as _sync
-from hourfold.operators.maintenance import replace_by_key
+from hourfold.operators.maintenance import latest, past_mark, replace_by_key
 from hourfold.operators.staging import staging_rows
 from hourfold.operators.upsert import load_counts as _load_counts, merge_rows, stored_rows
 from hourfold.plans.inputs import Inputs
@@ -40,14 +38,13 @@ def conform_raw(spark: SparkSession, root: str) -> DataFrame:
 def add_missing_columns(spark: SparkSession, root: str) -> DataFrame:
     """Migrate the stored legacy raw table to the current schema in place.
 
-    Parquet files are never rewritten for an additive change: the table is read with the current
-    declared schema, so old files show NULL in the added columns. Doing it twice changes nothing.
+    No file is rewritten for an additive change: the stored table takes on the current schema, and
+    old files show NULL in the added columns. Doing it twice changes nothing.
     """
     inp = Inputs(spark, root)
     wh = Warehouse(spark, label="add_missing_columns")
     wh.save(inp.tables.legacy_readings, "raw")
-    migrated = spark.read.schema(RAW_SCHEMA).parquet(wh.path("raw"))
-    return _add_missing(_add_missing(migrated, RAW_SCHEMA), RAW_SCHEMA)
+    return wh.follow_schema("raw", RAW_SCHEMA)
 
 
 def raw_table(spark: SparkSession, root: str) -> DataFrame:
@@ -111,12 +108,11 @@ def sync_columns(spark: SparkSession, root: str) -> DataFrame:
     wh = Warehouse(spark, label="sync_columns")
     legacy_only = merge_rows(stored_rows(inp.legacy_raw)).select(*RAW_COLUMNS)
     old_model = [c for c in STAGING_COLUMNS if c not in ("apparent_temperature", "relative_humidity_pct")]
-    run1 = wh.save(staging_rows(legacy_only).select(*old_model), "staging")
-    mark = run1.agg(F.max("ingested_at")).first()[0]
-    raw = inp.raw()
-    batch = staging_rows(raw if mark is None else raw.where(F.col("ingested_at") > ntz_literal(mark)))
-    target = _sync(wh.read("staging"), batch)
-    return wh.save(replace_by_key(target, batch, ["observation_id"]), "staging_synced")
+    wh.save(staging_rows(legacy_only).select(*old_model), "staging")
+    mark = latest(wh.read("staging"), "ingested_at")
+    batch = staging_rows(past_mark(inp.raw(), "ingested_at", mark))
+    target = wh.follow_schema("staging", batch.schema)
+    return wh.save(replace_by_key(target, batch, ["observation_id"]), "staging")
 
 
 def missing_days(spark: SparkSession, root: str) -> DataFrame:

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from hourfold.operators.observations import isolate_failures, observation_records
 from hourfold.operators.upsert import ORDER, fetch_rows
 from hourfold.plans.warehouse import Warehouse
-from hourfold.schemas import INPUT_SCHEMAS, KEY, MEASURES, RAW_COLUMNS
+from hourfold.schemas import INPUT_SCHEMAS, KEY, MEASURES, RAW_COLUMNS, RAW_SCHEMA
 from hourfold.sources.payloads import parse_payload
-from hourfold.streaming.state import PART, publish_partitions, read_partitions, touched_dates
+from hourfold.streaming.state import PART, read_partitions, touched_dates
 
 STATE_COLUMNS = [*KEY, "_l", "_f", PART]
 
@@ -43,23 +43,25 @@ def raw_of(states: DataFrame) -> DataFrame:
 class IngestStream:
     def __init__(self, wh: Warehouse):
         self.wh = wh
+        if not wh.exists("raw"):
+            wh.save(wh.spark.createDataFrame([], RAW_SCHEMA), "raw")
 
     def apply(self, fetches: DataFrame, epoch: int) -> None:
+        """Load one micro-batch; its tables are switched together."""
+        with self.wh.transaction():
+            self._apply(fetches)
+
+    def _apply(self, fetches: DataFrame) -> None:
         parsed = parse_payload(fetches).persist()
         failed = isolate_failures(parsed)
-        failed.write.mode("append").parquet(self.wh.path("quarantine_fetches"))
+        self.wh.append(failed, "quarantine_fetches")
         fresh = state_of(fetch_rows(observation_records(parsed, carry=["requested_at"]))).persist()
         dates = touched_dates(fresh)
         if dates:
             stored = read_partitions(self.wh, "raw_state", dates, STATE_COLUMNS)
             merged = merge_states(fresh if stored is None else stored.unionByName(fresh))
-            publish_partitions(self.wh, "raw_state", merged, epoch)
-            current = self.wh.read("raw_state").where(F.col(PART).isin(dates))
-            raw = raw_of(current)
-            if self.wh.exists("raw"):
-                self.wh.replace_partitions(raw, "raw", [PART])
-            else:
-                self.wh.save(raw, "raw", partition_by=[PART])
+            self.wh.replace_partitions(merged, "raw_state", [PART])
+            self.wh.replace_partitions(raw_of(self.wh.read("raw_state", partitions=dates)), "raw", [PART])
         fresh.unpersist()
         parsed.unpersist()
 
