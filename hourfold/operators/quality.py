@@ -55,15 +55,17 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
+def row_checks(table: str) -> dict[str, "F.Column"]:
+    """The null and range checks of a table: ``check|column`` -> whether a row breaks it."""
+    nulls = {f"not_null|{c}": F.col(c).isNull() for c in NOT_NULL.get(table, [])}
+    return nulls | {f"accepted_range|{c}": _out_of_range(c, lo, hi) for t, c, lo, hi in RANGES if t == table}
+
+
 def _table_counts(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """One aggregate per table holding every null and range count, unpivoted to rows."""
     out = {}
     for table, df in tables.items():
-        aggs = [F.count_if(F.col(c).isNull()).alias(f"not_null|{c}") for c in NOT_NULL.get(table, [])]
-        aggs += [
-            F.count_if(_out_of_range(c, lo, hi)).alias(f"accepted_range|{c}")
-            for t, c, lo, hi in RANGES if t == table
-        ]
+        aggs = [F.count_if(broken).alias(name) for name, broken in row_checks(table).items()]
         if not aggs:
             continue
         wide = df.agg(*aggs)

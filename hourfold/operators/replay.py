@@ -33,7 +33,7 @@ import datetime as dt
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hourfold.functions import ntz_literal, r2
@@ -166,9 +166,10 @@ def replay(spark: SparkSession, legacy_raw: DataFrame, accepted: DataFrame, load
     every read and survives the loss of executors."""
     wh = workspace or Warehouse(spark, label="replay")
     runs = collect_runs(load_runs)
+    if not runs:  # nothing was ever loaded: one run over no rows, which no log shows
+        runs = [Row(run_id=None, finished_at=dt.datetime(1970, 1, 1), full_refresh=True)]
+        legacy_raw, accepted = legacy_raw.limit(0), accepted.limit(0)
     r_count = len(runs)
-    if r_count == 0:
-        raise ValueError("no load runs to replay")
     rebuild_idx = [i + 1 for i, r in enumerate(runs) if i == 0 or r.full_refresh]
 
     versions = with_visibility(spark, key_versions(legacy_raw, accepted, id_offset), runs)
@@ -422,7 +423,7 @@ def _partial_types(daily: DataFrame) -> list[tuple[str, str]]:
 
 def refresh_run_log(rep: Replay) -> DataFrame:
     groups = rep.recomputed.groupBy("run").agg(F.count(F.lit(1)).cast("long").alias("daily_groups"))
-    log = rep.run_info.join(groups, "run", "left")
+    log = rep.run_info.where(F.col("run_id").isNotNull()).join(groups, "run", "left")
     return log.select(
         "run_id", "finished_at", "full_build", "staging_mark", "staging_rows", "lookback_start",
         F.coalesce("daily_groups", F.lit(0)).cast("long").alias("daily_groups"),

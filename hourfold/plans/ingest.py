@@ -11,7 +11,7 @@ from hourfold.operators.upsert import fetch_rows, merge_rows
 from hourfold.operators.pressure import rate_limit_pressure as _pressure
 from hourfold.plans.warehouse import Warehouse
 from hourfold.schemas import RAW_COLUMNS
-from hourfold.sources import locations as loc
+from hourfold.sources import locations as loc, requests
 from hourfold.sources.payloads import parse_payload as _parse, truncated_payloads as _truncated, unzip_hourly as _unzip
 from hourfold.sources.tables import Tables
 
@@ -95,11 +95,48 @@ def run_ingest(spark: SparkSession, root: str, wh: Warehouse) -> DataFrame:
     from hourfold.plans.load import save_raw
 
     t = Tables(spark, root)
-    parsed = _parse(t.fetches)
-    wh.save(_isolate(parsed), "quarantine_fetches")
-    wh.save(audit.ingest_metrics(audit.fetch_facts(parsed, t.fetch_attempts)), "ingest_metrics")
-    return save_raw(wh, raw_from_fetches(parsed))
+    with wh.transaction():
+        parsed = wh.save(_parse(t.fetches), "parsed_fetches")
+        wh.save(_isolate(parsed), "quarantine_fetches")
+        wh.save(audit.ingest_metrics(audit.fetch_facts(parsed, t.fetch_attempts)), "ingest_metrics")
+        return save_raw(wh, raw_from_fetches(parsed))
 
 
 def ingest_job(spark: SparkSession, root: str) -> DataFrame:
     return run_ingest(spark, root, Warehouse(spark, label="ingest_job"))
+
+
+def fetch_payloads(spark: SparkSession, root: str) -> DataFrame:
+    """Every planned request with the attempts it took and the body that arrived, from the recorded responses."""
+    t = Tables(spark, root)
+    wh = Warehouse(spark, label="fetch_payloads")
+    landed = wh.save(requests.landed_responses(loc.request_plan(t.locations), t.fetches, t.fetch_attempts), "responses")
+    wh.save(requests.attempt_log(landed), "attempt_log")
+    return landed.drop("calls")
+
+
+def run_fetch_and_load(spark: SparkSession, root: str, wh: Warehouse) -> DataFrame:
+    """From the location list to the raw table: plan, request with retries, land, load.
+
+    Writes ``responses`` and ``attempt_log``, the failed requests with their reasons, the raw table, and
+    per run the requests, those that loaded nothing and the rows loaded. All tables are switched together, so a rerun after a stop starts
+    from the same state and gives the same raw table.
+    """
+    from hourfold.plans.load import save_raw
+
+    t = Tables(spark, root)
+    with wh.transaction():
+        landed = wh.save(requests.landed_responses(loc.request_plan(t.locations), t.fetches, t.fetch_attempts), "responses")
+        wh.save(requests.attempt_log(landed), "attempt_log")
+        parsed = wh.save(_parse(landed.drop("calls", "attempts", "rate_limited")), "parsed_responses")
+        failed = wh.save(_isolate(parsed), "quarantine_requests")
+        records = wh.save(_records(parsed, carry=["run_id", "requested_at"]), "observations")
+        per_run = landed.groupBy("run_id").agg(F.count("*").alias("requests"))
+        lost = landed.join(failed, "fetch_id", "left_semi").groupBy("run_id").agg(F.count("*").alias("failed_requests"))
+        loaded = records.groupBy("run_id").agg(F.count("*").alias("rows_loaded"))
+        wh.save(per_run.join(lost, "run_id", "left").join(loaded, "run_id", "left").fillna(0), "run_counts")
+        return save_raw(wh, merge_rows(fetch_rows(records)).select(*RAW_COLUMNS))
+
+
+def fetch_and_load(spark: SparkSession, root: str) -> DataFrame:
+    return run_fetch_and_load(spark, root, Warehouse(spark, label="fetch_and_load"))

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hourfold.operators import audit, spells, stray_loads
 from hourfold.operators.conform import accepted_readings, rejected_batches
-from hourfold.operators.maintenance import latest, past_mark, replace_by_key
+from hourfold.operators.maintenance import latest, lookback_start, past_mark, replace_by_key
+from hourfold.operators.schema_evolution import add_missing_columns as with_columns
 from hourfold.operators.staging import staging_rows
 from hourfold.operators.upsert import load_counts as _load_counts, merge_rows, stored_rows
 from hourfold.plans.inputs import Inputs
+from hourfold.plans.marts import publish_marts
 from hourfold.plans.warehouse import Warehouse
 from hourfold.schemas import KEY, RAW_COLUMNS, RAW_SCHEMA, STAGING_COLUMNS, LEGACY_COLUMNS
 from hourfold.operators.observations import observation_records
@@ -97,22 +100,60 @@ def forecast_revisions(spark: SparkSession, root: str) -> DataFrame:
     return audit.forecast_revisions(inp.accepted, inp.raw())
 
 
+ADDED_MEASURES = ["apparent_temperature", "relative_humidity_pct"]
+ADDED_DAILY = ["avg_apparent_temp_celsius", "max_apparent_temp_celsius", "min_apparent_temp_celsius", "avg_relative_humidity_pct"]
+
+
+def _stage_old_columns(inp: Inputs, wh: Warehouse) -> DataFrame:
+    """Stage the legacy table alone, as before feels-like and humidity were measured."""
+    staged = staging_rows(merge_rows(stored_rows(inp.legacy_raw)).select(*RAW_COLUMNS)).drop(*ADDED_MEASURES)
+    return wh.save(staged.withColumn("observation_date", observation_date()), "staging", ["observation_date"], KEY)
+
+
+def _stage_current_columns(inp: Inputs, wh: Warehouse) -> DataFrame:
+    """Give the stored table the current columns, NULL in old rows, then stage what was loaded since its mark.
+
+    Only dates with newly loaded rows are rewritten.
+    """
+    old = wh.read("staging")
+    batch = staging_rows(past_mark(inp.raw(), "ingested_at", latest(old, "ingested_at"))).withColumn("observation_date", observation_date())
+    wh.follow_schema("staging", batch.schema)
+    batch = wh.save(batch, "staging_batch", ["observation_date"])
+    dates = [r[0] for r in batch.select("observation_date").distinct().collect()]
+    target = wh.read("staging", partitions=dates)
+    return wh.replace_partitions(replace_by_key(target, batch, ["observation_id"]), "staging", ["observation_date"], cluster_by=KEY)
+
+
 def sync_columns(spark: SparkSession, root: str) -> DataFrame:
     """Staging built under the old raw schema, carried into the current one by an incremental run.
 
-    Run 1 stages the legacy table with the old model (no feels-like or humidity). Run 2 stages raw
-    rows loaded after run 1's mark with the current model; the stored table gains the two columns
-    as NULLs for old rows, and rows selected in run 2 replace those with the same observation id.
+    Old rows keep NULL in the two added columns; rows loaded since replace those with the same id.
     """
     inp = Inputs(spark, root)
     wh = Warehouse(spark, label="sync_columns")
-    legacy_only = merge_rows(stored_rows(inp.legacy_raw)).select(*RAW_COLUMNS)
-    old_model = [c for c in STAGING_COLUMNS if c not in ("apparent_temperature", "relative_humidity_pct")]
-    wh.save(staging_rows(legacy_only).select(*old_model), "staging")
-    mark = latest(wh.read("staging"), "ingested_at")
-    batch = staging_rows(past_mark(inp.raw(), "ingested_at", mark))
-    target = wh.follow_schema("staging", batch.schema)
-    return wh.save(replace_by_key(target, batch, ["observation_id"]), "staging")
+    _stage_old_columns(inp, wh)
+    return _stage_current_columns(inp, wh).select(*STAGING_COLUMNS)
+
+
+def schema_change_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """The daily table carried through a schema change by two scheduled refreshes.
+
+    The first works without feels-like and humidity. The second adds their columns to the stored tables and
+    recomputes the days from the latest one's eve on; earlier days keep their values, with NULL in the
+    added columns. Both marts are rebuilt from the result.
+    """
+    inp = Inputs(spark, root)
+    wh = Warehouse(spark, label="schema_change_refresh")
+    with wh.transaction():
+        old = with_columns(_stage_old_columns(inp, wh), T.StructType([f for f in RAW_SCHEMA.fields if f.name != "id"]))
+        wh.save(daily_rollup(old).drop(*ADDED_DAILY), "daily", ["observation_date"], ["city_name"])
+    with wh.transaction():
+        staging = _stage_current_columns(inp, wh)
+        start = lookback_start(latest(wh.read("daily"), "observation_date"))
+        recent = staging if start is None else staging.where(F.col("observation_date") >= F.lit(start))
+        daily = wh.replace_partitions(daily_rollup(recent), "daily", ["observation_date"], cluster_by=["city_name"])
+        publish_marts(wh, daily)
+    return daily
 
 
 def missing_days(spark: SparkSession, root: str) -> DataFrame:

@@ -517,6 +517,39 @@ SELECT * FROM run1 WHERE observation_id NOT IN (SELECT observation_id FROM run2)
 UNION ALL
 SELECT * FROM run2"""
 
+FETCH_AND_LOAD_SQL = f"""WITH
+calls AS (
+    SELECT fetch_id, status_code, ROW_NUMBER() OVER (PARTITION BY fetch_id ORDER BY attempt_no, attempt_id) AS turn
+    FROM (SELECT DISTINCT * FROM fetch_attempts)
+),
+fetches AS (
+    SELECT f.fetch_id, f.run_id, l.city_name, l.latitude, l.longitude, f.requested_at,
+           CASE WHEN f.fetch_id IN (SELECT fetch_id FROM calls WHERE status_code = 200 AND turn <= 5)
+                 AND json_valid(f.body) AND json_type(f.body) = 'OBJECT' THEN f.body END AS body
+    FROM main.fetches f JOIN locations l USING (location_id)
+    WHERE length(l.city_name) <= 100 AND l.latitude BETWEEN -90 AND 90 AND l.longitude BETWEEN -180 AND 180
+),
+{INGEST_RAW_CTE} SELECT * FROM raw"""
+
+# The daily table after a refresh under the old columns and one under the current ones.
+SCHEMA_CHANGE_REFRESH_SQL = f"""WITH staged AS ({SYNC_COLUMNS_SQL}),
+legacy_staging AS (
+    SELECT city_name, observed_at, ARG_MAX(STRUCT_PACK(t := temperature_celsius, p := precipitation_mm, w := wind_speed_kmh),
+                                           (ingested_at, id)) AS l
+    FROM legacy_readings GROUP BY city_name, observed_at
+),
+old_daily AS (
+    SELECT * FROM (WITH staging AS (
+        SELECT city_name, observed_at, l.t AS temperature_celsius, CAST(NULL AS DOUBLE) AS apparent_temperature,
+               CAST(NULL AS DOUBLE) AS relative_humidity_pct, COALESCE(l.p, 0.0) AS precipitation_mm, COALESCE(l.w, 0.0) AS wind_speed_kmh
+        FROM legacy_staging WHERE l.t IS NOT NULL), {DAILY_CTE} SELECT * FROM daily)
+),
+new_daily AS (SELECT * FROM (WITH staging AS (SELECT * FROM staged), {DAILY_CTE} SELECT * FROM daily)),
+start AS (SELECT MAX(observation_date) - 1 AS day FROM old_daily)
+SELECT * FROM old_daily WHERE observation_date < (SELECT day FROM start)
+UNION ALL
+SELECT * FROM new_daily WHERE COALESCE(observation_date >= (SELECT day FROM start), TRUE)"""
+
 COVERAGE_GAPS_SQL = f"""WITH {RAW_CTES}
 SELECT city_name, CAST(observed_at AS DATE) AS observation_date,
        COUNT(DISTINCT date_trunc('hour', observed_at)) AS hours_present,
@@ -530,6 +563,8 @@ STREAMING_DAILY_SQL = DAILY_ROLLUP_SQL
 
 # Query name -> expected-result SQL.
 EXPECTED_SQL = {
+    "fetch_and_load": FETCH_AND_LOAD_SQL,
+    "schema_change_refresh": SCHEMA_CHANGE_REFRESH_SQL,
     "conform_raw": CONFORM_RAW_SQL,
     "add_missing_columns": ADD_MISSING_COLUMNS_SQL,
     "raw_table": RAW_TABLE_SQL,

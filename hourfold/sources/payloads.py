@@ -17,6 +17,17 @@ from hourfold.schemas import HOURLY_VARIABLES, PAYLOAD_SCHEMA
 ARRAYS = ["times"] + HOURLY_VARIABLES
 
 
+def is_json_object(body: Column) -> Column:
+    """Whether the text is exactly one valid JSON object; false for NULL.
+
+    Spark's JSON readers stop behind the first value and ignore what follows. Followed by a bracket and, as
+    a value, by a brace, the text is only valid to the end if it holds nothing but one object.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    closed = F.json_object_keys(F.concat(F.lit('{"body":'), body, F.lit("}"))).isNotNull()
+    return F.coalesce(body.rlike(r"^[ \t\r\n]*\{") & alone & closed, F.lit(False))
+
+
 def parse_payload(fetches: DataFrame, body: str = "body") -> DataFrame:
     """One row per response: status and the six hourly arrays.
 
@@ -24,19 +35,13 @@ def parse_payload(fetches: DataFrame, body: str = "body") -> DataFrame:
     (missing or null ``hourly``) or 'parsed'. Only parsed rows carry arrays; an absent array is
     NULL, null elements are kept and whole-number humidity arrives as a double.
     """
-    parsed = F.from_json(F.col(body), PAYLOAD_SCHEMA, {"mode": "PERMISSIVE",
-                                                      "columnNameOfCorruptRecord": "_corrupt_body"})
-    df = evaluate_once(fetches, "_payload", parsed)
-    # A body that fails the declared schema is only corrupt when it is not a JSON object at all; a
-    # well-formed object with an odd field type keeps its readable fields. The second, cheaper
-    # check runs only on the rows the decoder flagged.
-    not_object = (
-        F.col("_payload").isNull()
-        | (F.col("_payload._corrupt_body").isNotNull() & F.json_object_keys(F.col(body)).isNull())
-    )
+    payload = F.from_json(F.col(body), PAYLOAD_SCHEMA, {"mode": "PERMISSIVE",
+                                                       "columnNameOfCorruptRecord": "_corrupt_body"})
+    df = evaluate_once(fetches, "_decoded", F.struct(payload.alias("payload"), is_json_object(F.col(body)).alias("valid")))
+    df = df.withColumn("_payload", F.col("_decoded.payload"))
     status = (
         F.when(F.col(body).isNull(), F.lit("no_body"))
-        .when(not_object, F.lit("corrupt"))
+        .when(~F.col("_decoded.valid") | F.col("_payload").isNull(), F.lit("corrupt"))
         .when(F.col("_payload.hourly").isNull(), F.lit("no_hourly"))
         .otherwise(F.lit("parsed"))
     )

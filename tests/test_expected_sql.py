@@ -13,14 +13,14 @@ QUERIES = {
     **{n: getattr(load, n) for n in ["conform_raw", "add_missing_columns", "raw_table", "surrogate_ids", "load_counts",
                                       "batch_key_conflicts", "duplicate_deliveries", "replay_batches_twice",
                                       "freshness_by_city", "name_collisions", "forecast_revisions", "coverage_gaps",
-                                      "sync_columns"]},
+                                      "sync_columns", "schema_change_refresh"]},
     **{n: getattr(marts, n) for n in ["staging_table", "daily_rollup", "city_stats", "refresh_job", "tracking_span",
                                        "day_ranks", "extreme_days", "check_not_null", "check_unique", "check_range",
                                        "quality_report", "end_to_end_refresh"]},
     **{n: getattr(ingest, n) for n in ["tracked_locations", "request_plan", "fetch_outcomes", "backoff_audit",
                                         "parse_payload", "unzip_hourly", "truncated_payloads", "isolate_failures",
                                         "observation_records", "ingest_metrics", "ingest_metrics_by_run",
-                                        "ingest_job"]},
+                                        "ingest_job", "fetch_and_load"]},
     **{n: getattr(streams, n) for n in ["streaming_ingest", "streaming_upsert", "streaming_daily"]},
 }
 DATASETS = ["sf0.001", "odd"]
