@@ -24,7 +24,8 @@ def is_json_object(body: Column) -> Column:
     a value, by a brace, the text is only valid to the end if it holds nothing but one object.
     """
     alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
-    closed = F.json_object_keys(F.concat(F.lit('{"body":'), body, F.lit("}"))).isNotNull()
+    wrapped = F.concat(F.lit('{"body":'), body, F.lit("}"))
+    closed = F.from_json(wrapped, "body string", {"allowSingleQuotes": "false"})["body"].isNotNull()
     return F.coalesce(body.rlike(r"^[ \t\r\n]*\{") & alone & closed, F.lit(False))
 
 
