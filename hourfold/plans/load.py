@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hourfold.operators import audit, spells, stray_loads
+from hourfold.operators import audit, reports, spells, stray_loads
 from hourfold.operators.conform import accepted_readings, rejected_batches
 from hourfold.operators.maintenance import latest, lookback_start, past_mark, replace_by_key
 from hourfold.operators.schema_evolution import add_missing_columns as with_columns
+from hourfold.operators.replay import key_versions
 from hourfold.operators.staging import staging_rows
 from hourfold.operators.upsert import load_counts as _load_counts, merge_rows, stored_rows
 from hourfold.plans.inputs import Inputs
@@ -174,3 +175,14 @@ def unloaded_fetches(spark: SparkSession, root: str) -> DataFrame:
     inp = Inputs(spark, root)
     records = observation_records(parse_payload(inp.tables.fetches), carry=["run_id", "requested_at"])
     return stray_loads.unloaded_fetches(records, inp.raw())
+
+
+def raw_changes(spark: SparkSession, root: str) -> DataFrame:
+    """The feed of all changes to the raw table; readers continue after the last batch they have seen."""
+    inp = Inputs(spark, root)
+    versions = key_versions(inp.legacy_raw, inp.accepted, inp.id_offset)
+    return Warehouse(spark, label="raw_changes").save(reports.raw_changes(versions), "raw_changes")
+
+
+def monthly_report(spark: SparkSession, root: str) -> DataFrame:
+    return reports.monthly_report(daily_rollup(staging_rows(Inputs(spark, root).raw())))

@@ -550,6 +550,43 @@ SELECT * FROM old_daily WHERE observation_date < (SELECT day FROM start)
 UNION ALL
 SELECT * FROM new_daily WHERE COALESCE(observation_date >= (SELECT day FROM start), TRUE)"""
 
+_MEASURES = ["temperature_celsius", "apparent_temperature", "relative_humidity_pct", "precipitation_mm", "wind_speed_kmh"]
+RAW_CHANGES_SQL = f"""WITH {RAW_CTES},
+per_batch AS (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY city_name, observed_at, src, t, b ORDER BY seq DESC) AS rn FROM applied
+),
+versions AS (
+    SELECT *, LAG(src) OVER w IS NULL AS is_new, {", ".join(f"LAG({m}) OVER w AS old_{m}" for m in _MEASURES)}
+    FROM per_batch WHERE rn = 1 OR src = 0 WINDOW w AS (PARTITION BY city_name, observed_at ORDER BY src, t, b, seq)
+),
+differing AS (
+    SELECT *, list_filter([{", ".join(f"CASE WHEN is_new OR {m} IS DISTINCT FROM old_{m} THEN '{m}' END" for m in _MEASURES)}],
+                          lambda x: x IS NOT NULL) AS changed
+    FROM versions WHERE src = 1
+)
+SELECT b AS batch_id, city_name, observed_at, t AS ingested_at, CASE WHEN is_new THEN 'insert' ELSE 'update' END AS change, changed,
+       {", ".join(_MEASURES)}
+FROM differing WHERE len(changed) > 0"""
+
+MONTHLY_REPORT_SQL = f"""WITH {RAW_CTES}, {STAGING_CTE}, {DAILY_CTE},
+months AS (
+    SELECT city_name, CAST(date_trunc('month', observation_date) AS DATE) AS month, COUNT(*) AS days,
+           {_r2_avg_cents('avg_temp_celsius')} AS mean_temp, MAX(max_temp_celsius) AS hottest, MIN(min_temp_celsius) AS coldest,
+           CAST(SUM(total_precipitation_mm) AS DECIMAL(18,2)) AS rain, COUNT(*) FILTER (WHERE total_precipitation_mm > 0) AS wet_days
+    FROM daily GROUP BY ALL
+)
+SELECT m.city_name, m.month, m.days, day(last_day(m.month)) - m.days AS missing_days, m.mean_temp AS avg_temp_celsius,
+       m.mean_temp - p.mean_temp AS change_celsius,
+       CASE WHEN m.mean_temp IS NOT NULL THEN 1 + (SELECT COUNT(*) FROM months o WHERE o.month = m.month AND o.mean_temp > m.mean_temp) END AS warmth_rank,
+       m.hottest AS max_temp_celsius,
+       (SELECT MIN(observation_date) FROM daily d WHERE d.city_name = m.city_name AND date_trunc('month', d.observation_date) = m.month
+                                                    AND d.max_temp_celsius = m.hottest) AS hottest_date,
+       m.coldest AS min_temp_celsius,
+       (SELECT MIN(observation_date) FROM daily d WHERE d.city_name = m.city_name AND date_trunc('month', d.observation_date) = m.month
+                                                    AND d.min_temp_celsius = m.coldest) AS coldest_date,
+       m.rain AS total_precipitation_mm, m.wet_days
+FROM months m LEFT JOIN months p ON p.city_name = m.city_name AND p.month = m.month - INTERVAL 1 MONTH"""
+
 COVERAGE_GAPS_SQL = f"""WITH {RAW_CTES}
 SELECT city_name, CAST(observed_at AS DATE) AS observation_date,
        COUNT(DISTINCT date_trunc('hour', observed_at)) AS hours_present,
@@ -563,6 +600,8 @@ STREAMING_DAILY_SQL = DAILY_ROLLUP_SQL
 
 # Query name -> expected-result SQL.
 EXPECTED_SQL = {
+    "raw_changes": RAW_CHANGES_SQL,
+    "monthly_report": MONTHLY_REPORT_SQL,
     "fetch_and_load": FETCH_AND_LOAD_SQL,
     "schema_change_refresh": SCHEMA_CHANGE_REFRESH_SQL,
     "conform_raw": CONFORM_RAW_SQL,

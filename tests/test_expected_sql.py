@@ -13,7 +13,7 @@ QUERIES = {
     **{n: getattr(load, n) for n in ["conform_raw", "add_missing_columns", "raw_table", "surrogate_ids", "load_counts",
                                       "batch_key_conflicts", "duplicate_deliveries", "replay_batches_twice",
                                       "freshness_by_city", "name_collisions", "forecast_revisions", "coverage_gaps",
-                                      "sync_columns", "schema_change_refresh"]},
+                                      "sync_columns", "schema_change_refresh", "raw_changes", "monthly_report"]},
     **{n: getattr(marts, n) for n in ["staging_table", "daily_rollup", "city_stats", "refresh_job", "tracking_span",
                                        "day_ranks", "extreme_days", "check_not_null", "check_unique", "check_range",
                                        "quality_report", "end_to_end_refresh"]},
