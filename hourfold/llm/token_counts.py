@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourfold.llm.pretokens import PRETOKEN, pretoken_ids
+from hourfold.llm.pretokens import pretoken_ids, pretokens
 from hourfold.llm.tables import read_table
 
 FREQUENT = 65_536  # entries of the broadcast table
@@ -33,14 +33,14 @@ def frequent_lengths(documents: DataFrame, tokenizer: str) -> dict[str, int]:
         seen = Counter()
         for batch in batches:
             for text in batch["text"]:
-                seen.update(PRETOKEN.findall(text))
+                seen.update(pretokens(text))
         yield pd.DataFrame(seen.most_common(FREQUENT), columns=["pretoken", "n"])
 
     sampled = documents.where(F.col("text").isNotNull() & (F.pmod(F.xxhash64("doc_id"), F.lit(2**31)) < share * 2**31))
     rows = (sampled.select("text").mapInPandas(counts, "pretoken string, n long").groupBy("pretoken").agg(F.sum("n").alias("n"))
             .orderBy(F.desc("n"), "pretoken").limit(FREQUENT).collect())
     ids = pretoken_ids(tokenizer)
-    return {row.pretoken: len(ids.encode(row.pretoken)) // 4 for row in rows}
+    return {row.pretoken: len(ids.merged(row.pretoken)) for row in rows}
 
 
 class _Lengths(dict):
@@ -54,13 +54,13 @@ class _Lengths(dict):
         if len(self) >= 500_000:
             self.clear()
             self.update(self.frequent)
-        self[pretoken] = length = len(self.ids.encode(pretoken)) // 4
+        self[pretoken] = length = len(self.ids.merged(pretoken))
         return length
 
     def of(self, text: str) -> int:
         if self.ids.has_special(text):
             return len(self.ids.encode(text)) // 4
-        return sum(map(self.__getitem__, PRETOKEN.findall(text)))
+        return sum(map(self.__getitem__, pretokens(text)))
 
 
 _worker_lengths: dict[tuple, _Lengths] = {}

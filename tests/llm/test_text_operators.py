@@ -19,7 +19,7 @@ from hourfold.llm.packing import pack
 from hourfold.llm.tables import read_table
 from hourfold.llm.token_counts import token_counts
 
-ODD = ["", None, " ", "it's we'll 'template'  x\n\n y \x1c\x85z", "a<|endoftext|>b", "中文 ٣ ² 😀 é", "\t\t\r\n", "word " * 3_000, "word " * 3_000]
+ODD = ["", None, " ", "it's we'll 'template'  x\n\n y \x1c\x85z", "a<|endoftext|>b", "中文 ٣ ² 😀 é", "\t\t\r\n", "Größe²x's  ½\xa0\x85\x1c ¿qué?'ll 7é\xad", "word " * 3_000, "word " * 3_000]
 
 
 @pytest.fixture(scope="module")
