@@ -17,7 +17,7 @@ from hourfold.llm.tables import broadcast_if_small, read_table, written
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-RADIUS = 23  # at a similarity of 0.8, fingerprints differ in about 10 bits; more than 23 are out of reach
+RADIUS = 31  # at a similarity of 0.8, fingerprints differ in 9 to 12 bits; over 31 in less than one pair in a million
 BLOCKS = 8
 
 
@@ -81,13 +81,17 @@ def leaked_passages(documents: DataFrame, benchmark: DataFrame, similarity: floa
         "doc_id", "length", "start", shingles(F.slice("words", F.col("start") + 1, F.col("length")), F.col("size")).alias("shingles"))
     found = texts.where(F.size("shingles") > 0).withColumn("fingerprint", simhash(F.col("shingles")))
 
-    near = [0] + [1 << a for a in range(8)] + [1 << a | 1 << b for a in range(8) for b in range(a)]  # up to RADIUS // BLOCKS bits
+    near = [flips for flips in range(256) if flips.bit_count() <= RADIUS // BLOCKS]
     blocks = F.explode(F.sequence(F.lit(0), F.lit(BLOCKS - 1)))
-    index = (items.select("item_id", "length", "item_shingles", "item_fingerprint", blocks.alias("block"))
+    index = (items.select("item_id", "length", "item_fingerprint", blocks.alias("block"))
              .withColumn("value", F.explode(F.transform(F.array(*map(F.lit, near)), lambda flips: block_value(F.col("item_fingerprint"), F.col("block")).bitwiseXOR(flips.cast("long"))))))
     candidates = found.select("*", blocks.alias("block")).withColumn("value", block_value(F.col("fingerprint"), F.col("block")))
-    pairs = candidates.join(index, ["length", "block", "value"]).where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint"))) <= RADIUS)
-    scored = pairs.withColumn("similarity", weighted_similarity(F.col("shingles"), F.col("item_shingles"))).where(F.col("similarity") >= similarity)
+    apart = F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint"))
+    meets = F.transform(F.sequence(F.lit(0), F.lit(BLOCKS - 1)), lambda block: F.bit_count(block_value(apart, block)) <= RADIUS // BLOCKS)
+    first = F.array_position(meets, F.lit(True)) - 1 == F.col("block")  # a pair that meets in several blocks is compared once
+    pairs = candidates.join(index, ["length", "block", "value"]).where((F.bit_count(apart) <= RADIUS) & first)
+    texts = items.select("item_id", "length", "item_fingerprint", "item_shingles")
+    scored = pairs.join(broadcast_if_small(texts), ["item_id", "length", "item_fingerprint"]).withColumn("similarity", weighted_similarity(F.col("shingles"), F.col("item_shingles"))).where(F.col("similarity") >= similarity)
     best = scored.groupBy("doc_id", "item_id").agg(F.min(F.struct((1 - F.col("similarity")).alias("distance"), "start")).alias("best"))
     return best.select("doc_id", "item_id", F.col("best.start").alias("start"), (1 - F.col("best.distance")).alias("similarity"))
 

@@ -27,7 +27,7 @@ class Automaton:
 
     def __init__(self, examples: list[str], confidence: float = 0.05):
         self.passed, self.ended, self.next = [0], [0], [{}]
-        self.lengths = (min(map(len, examples)), max(map(len, examples)))
+        self.lengths = Counter(map(len, examples))
         self.margin = math.sqrt(0.5 * math.log(2 / confidence))
         for example in examples:
             state = 0
@@ -100,11 +100,19 @@ class Automaton:
         return total / max(1, len(text))
 
     def accepts(self, text: str) -> bool:
-        return self.lengths[0] <= len(text) <= self.lengths[1] and self.score(text) >= self.floor
+        """Whether the text may have the examples' format; one shorter than all of them is a fragment."""
+        return len(text) >= min(self.lengths) and self.score(text) >= self.floor
 
     def likelihood(self, text: str) -> float:
-        """Log-likelihood of the very characters."""
-        return self.score(text) * len(text) - sum(_CHOICES.get(symbol, 0.0) for symbol in shape(text))
+        """Log-likelihood of the very characters, and of as many of them.
+
+        Lengths are those of the examples or, counted as a hundredth of an example more, of any size around their mean.
+        """
+        examples = self.lengths.total()
+        mean = sum(length * n for length, n in self.lengths.items()) / examples
+        any_length = 0.01 * (mean / (1 + mean)) ** len(text) / (1 + mean)
+        as_long = math.log((self.lengths[len(text)] + any_length) / (examples + 0.01))
+        return self.score(text) * len(text) + as_long - sum(_CHOICES.get(symbol, 0.0) for symbol in shape(text))
 
 
 class Trigrams:

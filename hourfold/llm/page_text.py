@@ -10,6 +10,7 @@ from __future__ import annotations
 import html
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
@@ -21,6 +22,7 @@ from hourfold.llm.tables import read_table
 MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]+|=\s*(?:"[^"]*"|'[^']*'|[^\s>]*))*+)(?:>|\Z)""", re.S)  # a quote opens a value only after =
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
+FOREIGN = ("svg", "math")  # only here a slash before the > closes a tag
 RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "template"}
 BLOCK = {"address", "article", "aside", "blockquote", "body", "center", "dd", "details", "div", "dl", "dt", "fieldset", "figcaption", "figure", "footer", "form",
          "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr", "html", "li", "main", "nav", "ol", "p", "pre", "section", "table", "td", "th", "tr", "ul"}
@@ -44,6 +46,17 @@ def parse(source: str) -> tuple[Element, list[Element]]:
     """The page's root and all its elements, parents first; elements that never hold main text are marked."""
     root = node = Element("html", None, True)
     found, place = [root], 0
+    opened = Counter()  # elements from the root to the node, by tag
+
+    def leave(tags: set[str]) -> Element:
+        """The parent of the nearest open element with one of the tags."""
+        above = node
+        while above.tag not in tags:
+            opened[above.tag] -= 1
+            above = above.parent
+        opened[above.tag] -= 1
+        return above.parent
+
     while True:
         mark = MARKUP.search(source, place)
         if text := source[place:mark.start() if mark else len(source)]:
@@ -56,33 +69,28 @@ def parse(source: str) -> tuple[Element, list[Element]]:
         if not tag or tag == "html":
             continue
         if mark[1]:
+            if opened[tag]:
+                node = leave({tag})
+            continue
+        closed = CLOSES.get(tag, {"p"} if tag in BLOCK else set())
+        while any(opened[x] for x in closed):
             above = node
-            while above and above.tag != tag:
+            while above.tag not in SCOPE | closed:
                 above = above.parent
-            if above and above.parent:
-                node = above.parent
-            continue
-        closed, limit = CLOSES.get(tag, {"p"} if tag in BLOCK else set()), SCOPE
-        above = node
-        while closed and above and above.tag not in limit | closed:
-            above = above.parent
-        while above and above.tag in closed and above.parent:
-            node = above = above.parent
+            if above.tag not in closed:
+                break
+            node = leave(closed)
         names = " ".join(filter(None, (x for m in NAMED.findall(mark[3]) for x in m)))
-        child = Element(tag, node, node.text and tag not in NOT_TEXT and not (tag == "header" and not _inside(node, "article", "main")), names)
+        child = Element(tag, node, node.text and tag not in NOT_TEXT and not (tag == "header" and not opened["article"] and not opened["main"]), names)
         node.content.append(child)
         found.append(child)
-        if tag in RAW:
+        ended = tag in VOID or mark[3].endswith("/") and (tag in FOREIGN or any(opened[x] for x in FOREIGN))
+        if tag in RAW and not ended:
             end = re.compile(f"</{tag}", re.I).search(source, place)
             place = end.start() if end else len(source)
-        if tag not in VOID and not mark[3].endswith("/"):
+        if not ended:
             node = child
-
-
-def _inside(node: Element | None, *tags: str) -> bool:
-    while node and node.tag not in tags:
-        node = node.parent
-    return node is not None
+            opened[tag] += 1
 
 
 def _leave_out_by_name(found: list[Element]) -> None:
@@ -97,10 +105,12 @@ def _leave_out_by_name(found: list[Element]) -> None:
         children = [x for x in node.content if isinstance(x, Element) and x.text]
         chars[node] = sum(len(x.strip()) for x in node.content if isinstance(x, str)) + sum(chars[x] for x in children)
         holds[node] = {node.tag}.intersection(("article", "main")).union(*(holds[x] for x in children))
+    in_article = {found[0]: False}
     for node in found[1:]:
+        in_article[node] = node.tag == "article" or in_article[node.parent]
         named = node.tag == "form" or node.tag not in ("body", "article", "main") and NOT_TEXT_NAME.search(node.names)
         wraps = "main" in holds[node] or not DISCUSSION.search(node.names) and (
-            2 * chars[node] > chars[found[0]] or "article" in holds[node] and not _inside(node, "article"))
+            2 * chars[node] > chars[found[0]] or "article" in holds[node] and not in_article[node])
         node.text = node.text and node.parent.text and (not named or wraps)
 
 

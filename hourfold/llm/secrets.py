@@ -81,13 +81,16 @@ class Formats:
         self.ordinary = Trigrams({*ordinary, *CANDIDATE.findall(prose)})
 
     def accepts(self, string: str, whole: str) -> bool:
-        fitting = [g.likelihood(string) for g in self.grammars if g.lengths[0] <= len(string) <= g.lengths[1] and g.accepts(string)]
-        return bool(fitting) and max(fitting) - self.ordinary.likelihood(string, whole) > ODDS
+        fitting = [g.likelihood(string) for g in self.grammars if g.accepts(string)]
+        if not fitting:
+            return False
+        ordinary = self.ordinary.likelihood(string, whole)
+        if string.isdecimal():  # or a plain number: of an account, a card, a moment
+            ordinary = max(ordinary, -math.log(10) * len(string) - ODDS)
+        return max(fitting) - ordinary > ODDS
 
     def parts(self, string: str) -> list[tuple[int, int]]:
         """Start and end of the credentials in a string: all of it, or what dots and equals signs bound."""
-        if not any(g.lengths[0] <= len(string) for g in self.grammars):
-            return []
         whole = string.rstrip(".")
         for part in dict.fromkeys((string, whole)):
             if len(part) >= 8 and self.accepts(part, whole):

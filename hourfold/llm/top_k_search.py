@@ -22,7 +22,9 @@ from pyspark.sql import functions as F
 from hourfold.llm.tables import read_table, written
 
 PAGE = 1_024  # entries of a node
-BLOCK = 50_000  # vectors of one tree, and queries that one task answers from it
+BLOCK = 50_000  # vectors of one tree
+QUERIES = 2_000  # queries that one task answers from a tree at a time
+MOST_TASKS = 50_000
 
 
 class Node:
@@ -70,11 +72,11 @@ def search(root: Node, length: float, query: np.ndarray, own: int, k: int) -> li
             continue
         scores = node.values[kept] @ query if 2 * len(kept) < len(node.ids) else (node.values @ query)[kept]
         ids = node.ids[kept]
+        good = ids != own
         if len(best) == k:
-            good = scores >= best[-1][0]
-            scores, ids = scores[good], ids[good]
-        order = np.lexsort((ids, -scores))[:k + 1]
-        best = heapq.nlargest(k, best + [(int(scores[i]), -int(ids[i])) for i in order if ids[i] != own])
+            good &= scores >= best[-1][0]
+        scores, ids = scores[good], ids[good]
+        best = heapq.nlargest(k, best + [(int(scores[i]), -int(ids[i])) for i in np.lexsort((ids, -scores))[:k]])
         if len(best) == k:
             reach = max(0.0, length - 2 * best[-1][0]) ** 0.5
     return best
@@ -104,14 +106,14 @@ def _queries(block: pd.DataFrame) -> pd.DataFrame:
 def _answers(k: int):
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for tree, queries in zip(batch["tree"], batch["queries"]):
+            for tree, group, queries in zip(batch["tree"], batch["query_block"], batch["queries"]):
                 (root, length, largest), (own, vectors) = pickle.loads(tree), pickle.loads(queries)
                 size = len(root.centre) - 1
                 vectors = np.pad(vectors, ((0, 0), (0, max(0, size - vectors.shape[1]))))[:, :size]  # further ones meet zeros only
                 if largest * float(np.abs(vectors).max(initial=0)) * size < 2**52:
                     vectors = vectors.astype(np.float64)
-                found = [(int(q), -i, s) for q, vector in zip(own, vectors) for s, i in search(root, length, vector, q, k)]
-                yield pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
+                found = [(group << 32 | row, int(q), -i, s) for row, (q, vector) in enumerate(zip(own, vectors)) for s, i in search(root, length, vector, q, k)]
+                yield pd.DataFrame(found, columns=["query", "query_id", "vec_id", "score"])
     return rows
 
 
@@ -120,17 +122,19 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int, block: int = BLOCK) ->
 
     Both frames have vec_id and vector, an array of longs; a shorter vector counts as if zeros
     followed. Ties go to the smaller vec_id, a query never finds its own vec_id, and fewer than k
-    candidates are all returned. vec_id must be unique. Vectors are dealt into blocks, each indexed by
+    candidates are all returned. Rows that repeat a vec_id are candidates, and queries, of their own. Vectors are dealt into blocks, each indexed by
     a tree of its own, and every block of queries is answered from every tree, each pair in its own task's memory.
     """
-    trees_needed, groups_needed = (max(1, -(-frame.count() // block)) for frame in (vectors, queries))
+    trees_needed, groups_needed = max(1, -(-vectors.count() // block)), max(1, -(-queries.count() // min(block, QUERIES)))
     dealt = lambda frame, count: frame.select("vec_id", "vector", F.pmod(F.xxhash64("vec_id"), F.lit(count)).alias("block")).groupBy("block")
     trees = written(dealt(vectors, trees_needed).applyInPandas(_tree, "block long, tree binary"), "search-trees")
     asked = written(dealt(queries, groups_needed).applyInPandas(_queries, "query_block long, queries binary"), "search-queries")
     pairs = vectors.sparkSession.range(trees_needed * groups_needed).select(
         F.expr(f"id div {groups_needed}").alias("block"), (F.col("id") % groups_needed).alias("query_block"))
-    found = pairs.join(trees, "block").join(asked, "query_block").select("tree", "queries").mapInPandas(_answers(k), "query_id long, vec_id long, score long")
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    tasks = min(trees_needed * groups_needed, MOST_TASKS)  # set here, as the search takes long for the size of its input
+    pairs = pairs.join(trees, "block").join(asked, "query_block").repartition(tasks, "block", "query_block")
+    found = pairs.select("tree", "query_block", "queries").mapInPandas(_answers(k), "query long, query_id long, vec_id long, score long")
+    best = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 

@@ -59,10 +59,10 @@ def parsed(data: bytes) -> dict:
 
 
 def revisits(pages: DataFrame) -> DataFrame:
-    """page_id and refers_to of the pages whose payload is stored under a larger page_id."""
+    """page_id, digest and refers_to of the pages whose payload is stored under a larger page_id."""
     digests = written(pages.where(F.length("payload") >= MIN_REVISIT).select("page_id", F.sha1("payload").alias("digest")), "warc-digests")
     stored = digests.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
-    return digests.join(stored, "digest").where("page_id < refers_to").select("page_id", "refers_to").distinct()
+    return digests.join(stored, "digest").where("page_id < refers_to").select("page_id", "digest", "refers_to").distinct()
 
 
 def write_archives(pages: DataFrame, folder: str) -> DataFrame:
@@ -71,7 +71,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     pages: page_id, url and payload (bytes; null counts as empty). Of equal payloads of at least
     MIN_REVISIT bytes the one with the largest page_id is stored, and the others are revisits of it.
     Every attempt of a task writes a file of its own, and the index names those of the attempts that
-    succeeded. Pages without a page_id are left out. folder: a path or URI that pyarrow can write to.
+    succeeded. Pages without a page_id are left out; rows that repeat one have a record each. folder: a path or URI that pyarrow can write to.
     """
     pages = pages.where("page_id is not null").select("page_id", "url", F.coalesce("payload", F.lit(b"")).alias("payload"))
     repeated = written(revisits(pages), "warc-revisits")
@@ -90,7 +90,8 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
                     places.append((name, offset, len(data), page_id, url, hashlib.sha1(payload).hexdigest()))
                     offset += len(data)
                 yield pd.DataFrame(places, columns=[c.split()[0] for c in INDEX.split(", ")])
-    return written(pages.join(broadcast_if_small(repeated), "page_id", "left").mapInPandas(rows, INDEX), "warc-index")
+    keyed = pages.withColumn("digest", F.when(F.length("payload") >= MIN_REVISIT, F.sha1("payload")))
+    return written(keyed.join(broadcast_if_small(repeated), ["page_id", "digest"], "left").mapInPandas(rows, INDEX), "warc-index")
 
 
 def read_records(index: DataFrame, folder: str) -> DataFrame:
@@ -108,7 +109,9 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
                         data = source.read_at(end - start, start)
                         yield pd.DataFrame([_row(parsed(data[offset - start:offset - start + length])) for offset, length in run])
 
-    placed = index.repartition("file", F.expr(f"offset div {SEGMENT}")).sortWithinPartitions("file", "offset")
+    size = index.agg(F.sum("length")).first()[0] or 0
+    tasks = max(int(index.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // SEGMENT))  # by the archives, as the index is small
+    placed = index.repartition(tasks, "file", F.expr(f"offset div {SEGMENT}")).sortWithinPartitions("file", "offset")
     return placed.select("file", "offset", "length").mapInPandas(
         rows, "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary")
 

@@ -6,6 +6,7 @@ All texts, pages and credentials are made up for the tests.
 import hashlib
 import os
 import re
+import time
 import zlib
 from collections import defaultdict
 from pathlib import Path
@@ -112,6 +113,16 @@ def test_short_and_plain_credentials_without_their_keyword(spark, letters, sizes
     assert all(masked[i] == f"{prose} {'[secret]' if found[i] else x}. {prose}" for i, x in alone.items())
 
 
+def test_credentials_longer_than_every_example():
+    """The keys are random strings made up for the test."""
+    rng = np.random.default_rng(5)
+    key = lambda size: "".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz0123456789"), size))
+    formats = secrets.Formats([[key(20) for _ in range(100)]], ["government", "understanding", "international"])
+    for size in (20, 21, 30, 64):
+        assert sum(formats.parts(key(size)) == [(0, size)] for _ in range(100)) >= 90
+    assert not formats.parts("extraordinary-arrangements") and not formats.parts("responsibilities")
+
+
 def test_licences(spark):
     mit = next(text for name, text in ((r.license_id, r.text) for r in licenses.known_texts(spark).collect()) if name == "MIT" and len(text) > 200)
     wrapped = "Copyright (c) 2024 Someone\n\n" + re.sub("(.{60}) ", r"\1\n", mit.upper()).replace('"', "'")
@@ -176,6 +187,35 @@ def test_page_text_after_stray_quotes():
     assert page_text.main_text('<article><p>one</p><p class="x>two</p><p>three</p></article>') == "one\n\ntwo\n\nthree"
 
 
+def test_page_text_ignores_a_slash_that_closes_nothing():
+    """Only void and drawing elements end at "/>"; a value without quotes may end in a slash."""
+    story = "<p>first part of the story</p><p>second part of the story</p>"
+    text = "first part of the story\n\nsecond part of the story"
+    for opening, end in (("<nav class=top/>", "</nav>"), ("<nav data-x=/a/>", "</nav>"), ('<div class="related"/>', "</div>"), ("<script src=x />", "</script>"),
+                         ("<svg/>", ""), ("<svg><title/><path d=x /></svg>", ""), ("<br/><img src=x/>", "")):
+        inside = "menu entry" if end else ""
+        assert page_text.main_text(f"<body><article>{opening}{inside}{end}{story}</article>") == text
+        assert page_text.main_text(f"<body>{opening}{inside}{end}<article>{story}</article>") == text
+
+
+def test_deeply_nested_pages_take_time_in_proportion():
+    """Deliberately broken markup: thousands of open tags, and closing ones that match none of them."""
+    def seconds(depth):
+        page = "<b>" * depth + "</i></p><p>text" * depth
+        start = time.process_time()
+        assert page_text.main_text(page).count("text") == depth
+        return time.process_time() - start
+    seconds(100)
+    assert seconds(16_000) < 12 * seconds(4_000)
+
+
+def test_pages_table(spark):
+    rows = [(1, "u", "<p>é 😀</p>"), (None, None, "<p>a</p>"), (1, "v", None), (2, "w", "")]
+    pages = spark.createDataFrame([(*r, "x") for r in rows], "page_id long, url string, html string, text string")
+    assert sorted(map(tuple, page_text.extract_text(pages).collect()), key=str) == [(1, "u", "é 😀", 3), (1, "v", "", 0), (2, "w", "", 0), (None, None, "a", 1)]
+    assert page_text.extract_text(pages.limit(0)).count() == 0
+
+
 def test_page_text_by_density_alone():
     """Without article and main elements the densest subtree is the text."""
     words = lambda n: " ".join(f"word{i}" for i in range(n))
@@ -200,6 +240,15 @@ def test_archives_round_trip(spark, tmp_path):
     assert [r.page_id for r in warc.read_records(index.where("page_id = 7"), f"file://{tmp_path}").collect()] == [7]
 
 
+def test_archives_of_pages_that_share_an_id(spark, tmp_path):
+    a, b = b"a" * 1_500, b"b" * 1_500
+    pages = spark.createDataFrame([(1, "u", bytearray(a)), (1, "v", bytearray(b)), (2, "w", bytearray(a)), (None, "x", bytearray(a))], "page_id long, url string, payload binary")
+    found = warc.read_records(warc.write_archives(pages, f"file://{tmp_path}"), f"file://{tmp_path}").collect()
+    stored = lambda payload: hashlib.sha1(payload).hexdigest()
+    assert sorted((r.url, r.page_id, r.refers_to, r.payload_digest) for r in found) == [("u", 1, 2, stored(a)), ("v", 1, None, stored(b)), ("w", 2, None, stored(a))]
+    assert warc.read_records(warc.write_archives(pages.limit(0), f"file://{tmp_path}"), f"file://{tmp_path}").count() == 0
+
+
 def test_quality_on_labels_never_seen(spark, tables_root):
     folder = tables_root("sf0.1")
     labels = read_table(spark, folder, "labels")
@@ -244,3 +293,11 @@ def test_decontamination_against_every_window(spark):
     found = decontamination.leaked_passages(frame(documents, "doc_id"), frame(items, "item_id")).collect()
     assert {(r.doc_id, r.item_id): round(r.similarity, 6) for r in found} == {k: round(v[1], 6) for k, v in expected.items()}
     assert decontamination.leaked_passages(frame(documents, "doc_id"), frame(items, "item_id").limit(0)).count() == 0
+
+
+def test_passages_cut_off_by_the_end_of_a_text(spark):
+    """Four of an item's five shingles are a similarity of exactly 0.8."""
+    items = [(i, " ".join(f"w{i}x{j}" for j in range(9))) for i in range(4_000)]
+    texts = [(i, f"{text.rsplit(' ', 1)[0]}") for i, text in items]
+    found = decontamination.leaked_passages(spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id, round(r.similarity, 6)) for r in found.collect()} == {(i, i, 0.8) for i, _ in items}

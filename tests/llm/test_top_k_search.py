@@ -32,3 +32,12 @@ def test_ties_copies_and_lengths(spark, block):
     found = {tuple(r) for r in top_k(frame, frame.where("vec_id % 500 = 0"), 5, block).collect()}
     assert found == expected(vectors, queries, 5)
     assert top_k(frame.limit(0), frame, 5).count() == 0
+
+
+def test_repeated_ids(spark):
+    """Copies of a query's row don't crowd out its matches, and each of its rows is answered."""
+    rows = [(0, [9, i]) for i in range(30)] + [(0, [9, 0])] * 30 + [(i, [i, 1]) for i in range(1, 41)]
+    frame = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    found = top_k(frame, frame.where("vec_id = 0"), 20).collect()
+    assert len(found) == 60 * 20
+    assert {(r.rank, r.vec_id) for r in found} == {(rank, 41 - rank) for rank in range(1, 21)}
