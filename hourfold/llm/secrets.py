@@ -92,7 +92,7 @@ class Formats:
     def parts(self, string: str) -> list[tuple[int, int]]:
         """Start and end of the credentials in a string: all of it, or what dots and equals signs bound."""
         whole = string.rstrip(".")
-        for part in dict.fromkeys((string, whole)):
+        for part in dict.fromkeys((whole, string)):  # a final dot mostly ends a sentence
             if len(part) >= 8 and self.accepts(part, whole):
                 return [(0, len(part))]
         return [m.span() for m in re.finditer(r"[^.=]{8,}", string) if m[0] != whole and self.accepts(m[0], whole)]
