@@ -127,6 +127,20 @@ def _run_days(spark: SparkSession, runs: list) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
+def load_times_by_run(spark: SparkSession, readings: DataFrame, runs: list) -> DataFrame:
+    """The distinct load times of reading batches with the position (from 1) of the run that loaded them.
+
+    Times after the last run belong to none and are left out.
+    """
+    times = readings.select("ingested_at").distinct()
+    if not runs:
+        return times.select(F.lit(0).alias("run"), "ingested_at").limit(0)
+    t = F.col("ingested_at")
+    later = times.join(F.broadcast(_run_days(spark, runs)), (F.to_date(t) == F.col("day")) & (t > F.col("lo")) & (t <= F.col("hi")))
+    first = times.where(t <= ntz_literal(runs[0].finished_at)).select(F.lit(1).alias("run"), t)
+    return first.unionByName(later.select(F.col("s").alias("run"), t))
+
+
 def with_visibility(spark: SparkSession, versions: DataFrame, runs: list) -> DataFrame:
     """Add ``s`` (first run that sees the version), ``e`` (first run that sees its successor)
     and the key's identity; drop versions that are never any run's raw state.

@@ -36,12 +36,6 @@ def daily_incremental(spark: SparkSession, root: str) -> DataFrame:
     return save_daily(Warehouse(spark, label="daily_incremental"), rep.daily)
 
 
-def touched_keys_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Daily kept by recomputing exactly the touched city-days: equal to a rollup of the staged rows."""
-    _, rep = run_replay(spark, root)
-    return save_daily(Warehouse(spark, label="touched_keys_refresh"), daily_rollup(rep.staging))
-
-
 def lost_revisions(spark: SparkSession, root: str) -> DataFrame:
     _, rep = run_replay(spark, root)
     inc = rep.daily.alias("i")

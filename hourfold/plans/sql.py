@@ -594,6 +594,22 @@ SELECT city_name, CAST(observed_at AS DATE) AS observation_date,
 FROM raw GROUP BY city_name, CAST(observed_at AS DATE)
 HAVING COUNT(DISTINCT date_trunc('hour', observed_at)) < 24"""
 
+MEND_OUT_OF_RANGE_SQL = f"""WITH {RAW_CTES},
+measured AS (
+    SELECT city_name, observed_at, src, b, last_rn, 'relative_humidity_pct' AS measure, relative_humidity_pct AS v, 100 AS most FROM ordered
+    UNION ALL SELECT city_name, observed_at, src, b, last_rn, 'precipitation_mm', precipitation_mm, NULL FROM ordered
+    UNION ALL SELECT city_name, observed_at, src, b, last_rn, 'wind_speed_kmh', wind_speed_kmh, NULL FROM ordered
+),
+judged AS (SELECT *, isnan(v) OR v < 0 OR COALESCE(v > most, FALSE) AS bad FROM measured WHERE v IS NOT NULL),
+valid AS (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY city_name, observed_at, measure ORDER BY last_rn) AS nearest FROM judged WHERE NOT bad
+)
+SELECT j.city_name, j.observed_at, j.measure, j.v AS bad_value, g.v AS mended_value,
+       CASE WHEN g.src = 1 THEN g.b END AS source_batch_id
+FROM judged j LEFT JOIN valid g
+  ON g.city_name = j.city_name AND g.observed_at = j.observed_at AND g.measure = j.measure AND g.nearest = 1
+WHERE j.bad AND j.last_rn = 1"""
+
 STREAMING_INGEST_SQL = INGEST_JOB_SQL
 STREAMING_UPSERT_SQL = RAW_TABLE_SQL
 STREAMING_DAILY_SQL = DAILY_ROLLUP_SQL
@@ -601,6 +617,7 @@ STREAMING_DAILY_SQL = DAILY_ROLLUP_SQL
 # Query name -> expected-result SQL.
 EXPECTED_SQL = {
     "raw_changes": RAW_CHANGES_SQL,
+    "mend_out_of_range": MEND_OUT_OF_RANGE_SQL,
     "monthly_report": MONTHLY_REPORT_SQL,
     "fetch_and_load": FETCH_AND_LOAD_SQL,
     "schema_change_refresh": SCHEMA_CHANGE_REFRESH_SQL,

@@ -15,7 +15,7 @@ from hourfold.operators.upsert import ORDER, fetch_rows
 from hourfold.plans.warehouse import Warehouse
 from hourfold.schemas import INPUT_SCHEMAS, KEY, MEASURES, RAW_COLUMNS, RAW_SCHEMA
 from hourfold.sources.payloads import parse_payload
-from hourfold.streaming.state import PART, read_partitions, touched_dates
+from hourfold.streaming.state import BATCH_SIZE, PART, read_partitions, touched_dates
 
 STATE_COLUMNS = [*KEY, "_l", "_f", PART]
 
@@ -72,9 +72,9 @@ class IngestStream:
         return self.wh.read("quarantine_fetches").dropDuplicates(["fetch_id"])
 
 
-def fetches_stream(spark: SparkSession, root: str, name: str = "fetches") -> DataFrame:
+def fetches_stream(spark: SparkSession, root: str, name: str = "fetches", batch_size: str = BATCH_SIZE) -> DataFrame:
     return (spark.readStream.schema(INPUT_SCHEMAS["fetches"]).option("pathGlobFilter", f"{name}*.parquet")
-            .option("maxFilesPerTrigger", 1).parquet(root))
+            .option("maxBytesPerTrigger", batch_size).parquet(root))
 
 
 def run_ingest_stream(spark: SparkSession, source: DataFrame, wh: Warehouse) -> IngestStream:

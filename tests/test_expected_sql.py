@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from hourfold.plans import ingest, load, marts, streams
+from hourfold.plans import corrections, ingest, load, marts, streams
 from hourfold.plans.sql import EXPECTED_SQL
 from tests.compare import diff, duck
 from tests.conftest import data_dir
@@ -21,6 +21,7 @@ QUERIES = {
                                         "parse_payload", "unzip_hourly", "truncated_payloads", "isolate_failures",
                                         "observation_records", "ingest_metrics", "ingest_metrics_by_run",
                                         "ingest_job", "fetch_and_load"]},
+    "mend_out_of_range": corrections.mend_out_of_range,
     **{n: getattr(streams, n) for n in ["streaming_ingest", "streaming_upsert", "streaming_daily"]},
 }
 DATASETS = ["sf0.001", "odd"]

@@ -12,7 +12,7 @@ from collections import Counter
 
 import pytest
 
-from hourfold.plans import incremental
+from hourfold.plans import incremental, schedule
 from hourfold.plans.sql import CITY_STATS_CTE, DAILY_CTE, RANKED_CTE, RAW_CTES, _not_null_rows, _range_rows, UNIQUE_ROWS
 from tests import bruteforce
 from tests.compare import _norm, rows_of_spark
@@ -68,7 +68,7 @@ def test_run_log_and_stats_by_run(spark, replayed):
 def test_touched_keys_and_lost_revisions(spark, replayed):
     root, con, _, _ = replayed
     rebuilt = con.sql(f"WITH staging AS (SELECT * FROM staging_t), {DAILY_CTE} SELECT * FROM daily").fetchall()
-    _same(rows_of_spark(incremental.touched_keys_refresh(spark, root)), _norm_rows(rebuilt))
+    _same(rows_of_spark(schedule.touched_keys_refresh(spark, root)), _norm_rows(rebuilt))
     lost = con.sql(f"""WITH staging AS (SELECT * FROM staging_t), {DAILY_CTE}
         SELECT COALESCE(i.city_name, f.city_name), COALESCE(i.observation_date, f.observation_date),
                i.city_name IS NOT NULL, f.city_name IS NOT NULL, i.hourly_readings, f.hourly_readings,
