@@ -72,7 +72,7 @@ class IngestStream:
         return self.wh.read("quarantine_fetches").dropDuplicates(["fetch_id"])
 
 
-def fetches_stream(spark: SparkSession, root: str, name: str = "fetches", batch_size: str = BATCH_SIZE) -> DataFrame:
+def fetches_stream(spark: SparkSession, root: str, name: str = "fetches", batch_size: int = BATCH_SIZE) -> DataFrame:
     return (spark.readStream.schema(INPUT_SCHEMAS["fetches"]).option("pathGlobFilter", f"{name}*.parquet")
             .option("maxBytesPerTrigger", batch_size).parquet(root))
 

@@ -60,11 +60,11 @@ def test_upsert_stream_in_any_order_with_restart(spark, dataset):
     wh = Warehouse(spark, label="test-upsert-stream")
     for p in paths[:3]:
         os.rename(p, os.path.join(landing, os.path.basename(p)))
-    run_upsert_stream(spark, readings_stream(spark, landing, batch_size="1b"), legacy, wh)
+    run_upsert_stream(spark, readings_stream(spark, landing, batch_size=1), legacy, wh)
     # Stop, land the rest, restart from the same checkpoint.
     for p in paths[3:]:
         os.rename(p, os.path.join(landing, os.path.basename(p)))
-    state = run_upsert_stream(spark, readings_stream(spark, landing, batch_size="1b"), legacy, wh)
+    state = run_upsert_stream(spark, readings_stream(spark, landing, batch_size=1), legacy, wh)
     problem = diff(state.raw(), duck(root), RAW_TABLE_SQL)
     assert problem is None, problem
 
@@ -76,7 +76,7 @@ def test_daily_stream_equals_full_rebuild(spark):
     _land_in_pieces(readings, landing, "readings", 4, seed=11)
     legacy = add_missing_columns(Tables(spark, root).legacy_readings, RAW_SCHEMA)
     wh = Warehouse(spark, label="test-daily-stream")
-    refresh = run_daily_stream(spark, readings_stream(spark, landing, batch_size="1b"), legacy, wh)
+    refresh = run_daily_stream(spark, readings_stream(spark, landing, batch_size=1), legacy, wh)
     problem = diff(refresh.daily(), duck(root), DAILY_ROLLUP_SQL)
     assert problem is None, problem
 
@@ -87,6 +87,6 @@ def test_ingest_stream_in_any_order(spark):
     landing = tempfile.mkdtemp(prefix="landing-")
     _land_in_pieces(fetches, landing, "fetches", 5, seed=3)
     wh = Warehouse(spark, label="test-ingest-stream")
-    state = run_ingest_stream(spark, fetches_stream(spark, landing, batch_size="1b"), wh)
+    state = run_ingest_stream(spark, fetches_stream(spark, landing, batch_size=1), wh)
     problem = diff(state.raw(), duck(root), INGEST_JOB_SQL)
     assert problem is None, problem
