@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hourfold.operators import audit, reports, spells, stray_loads
-from hourfold.operators.conform import accepted_readings, rejected_batches
+from hourfold.operators.conform import accepted_readings
 from hourfold.operators.maintenance import latest, lookback_start, past_mark, replace_by_key
 from hourfold.operators.schema_evolution import add_missing_columns as with_columns
 from hourfold.operators.replay import key_versions
 from hourfold.operators.staging import staging_rows
 from hourfold.operators.upsert import load_counts as _load_counts, merge_rows, stored_rows
-from hourfold.plans.inputs import Inputs
+from hourfold.plans.inputs import Inputs, stored_rejections
 from hourfold.plans.marts import publish_marts
 from hourfold.plans.warehouse import Warehouse
 from hourfold.schemas import KEY, RAW_COLUMNS, RAW_SCHEMA, STAGING_COLUMNS, LEGACY_COLUMNS
@@ -80,7 +80,7 @@ def replay_batches_twice(spark: SparkSession, root: str) -> DataFrame:
     inp = Inputs(spark, root)
     again = inp.readings.withColumn("ingested_at", F.col("ingested_at") + F.expr(f"INTERVAL {REPLAY_SHIFT_DAYS} DAYS"))
     both = inp.readings.unionByName(again)
-    return inp.raw(accepted_readings(both, rejected_batches(both)))
+    return inp.raw(accepted_readings(both, stored_rejections(both)))
 
 
 def coverage_gaps(spark: SparkSession, root: str) -> DataFrame:
