@@ -16,7 +16,7 @@ def raw_changes(versions: DataFrame) -> DataFrame:
     versions: the row each key had after each of its batches, and its legacy row if any. A key's window
     holds the batches that resent one hour. NULL equals NULL and NaN equals NaN.
     """
-    w = Window.partitionBy("city_name", "observed_at").orderBy("src", "t", "b")
+    w = Window.partitionBy("city_name", "_date", "observed_at").orderBy("src", "t", "b")
     rows = versions.withColumn("_before", F.lag(F.struct(*MEASURES)).over(w)).where(F.col("src") == SOURCE_BATCH)
     new = F.col("_before").isNull()
     differing = F.array_compact(F.array(*[F.when(new | ~F.col(m).eqNullSafe(F.col(f"_before.{m}")), F.lit(m)) for m in MEASURES]))

@@ -60,3 +60,15 @@ def test_refused_batches_are_taken_out_in_place(spark, landed, large_tables):
     assert not _moves(accepted)
     assert accepted.count() == 7800
     assert len(_moves(load.replay_batches_twice(spark, landed))) == 1
+
+
+def test_versions_and_changes_move_rows_once(spark, landed, large_tables):
+    inp = Inputs(spark, landed)
+    changes = reports.raw_changes(replay.key_versions(inp.legacy_raw, inp.accepted, inp.id_offset))
+    assert len(_moves(changes)) == 1
+    assert changes.where("change = 'insert'").count() == inp.raw().count()
+
+
+def test_takes_stay_in_place_until_they_are_days(spark, landed, large_tables):
+    _, rep = incremental.run_replay(spark, landed)
+    assert "SortMergeJoin" not in rep.feeding._jdf.queryExecution().executedPlan().toString()
