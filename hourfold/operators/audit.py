@@ -151,9 +151,10 @@ def duplicate_deliveries(readings: DataFrame) -> DataFrame:
 
 def batch_key_conflicts(readings: DataFrame) -> DataFrame:
     """Keys sent under two or more log lines in one batch. Verbatim repeats of a line count once
-    (they cannot change the minimum or maximum of the measures either)."""
+    (they cannot change the minimum or maximum of the measures either). A batch is one city's load and is
+    looked at in one place."""
     values = F.struct(*MEASURES)
-    out = readings.groupBy("batch_id", *KEY).agg(
+    out = readings.repartition("batch_id").groupBy("batch_id", *KEY).agg(
         F.count_distinct("reading_id").alias("copies"),
         F.max("reading_id").alias("kept_reading_id"),
         F.min(values).alias("_lo"),

@@ -72,3 +72,7 @@ def test_versions_and_changes_move_rows_once(spark, landed, large_tables):
 def test_takes_stay_in_place_until_they_are_days(spark, landed, large_tables):
     _, rep = incremental.run_replay(spark, landed)
     assert "SortMergeJoin" not in rep.feeding._jdf.queryExecution().executedPlan().toString()
+
+
+def test_batches_are_searched_for_conflicts_in_one_place(spark, landed):
+    assert len(_moves(audit.batch_key_conflicts(Inputs(spark, landed).readings))) == 1
