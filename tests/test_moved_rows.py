@@ -76,3 +76,9 @@ def test_takes_stay_in_place_until_they_are_days(spark, landed, large_tables):
 
 def test_batches_are_searched_for_conflicts_in_one_place(spark, landed):
     assert len(_moves(audit.batch_key_conflicts(Inputs(spark, landed).readings))) == 1
+
+
+def test_conditions_look_only_at_requested_hours(spark, landed, large_tables):
+    conditions = incremental.conditions_as_of(spark, landed)
+    assert "LeftSemi, BuildRight" in conditions._jdf.queryExecution().executedPlan().toString()
+    assert conditions.where("ingested_at is not null").count() == 5
