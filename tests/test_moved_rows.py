@@ -82,3 +82,9 @@ def test_conditions_look_only_at_requested_hours(spark, landed, large_tables):
     conditions = incremental.conditions_as_of(spark, landed)
     assert "LeftSemi, BuildRight" in conditions._jdf.queryExecution().executedPlan().toString()
     assert conditions.where("ingested_at is not null").count() == 5
+
+
+def test_rows_are_dealt_before_they_are_merged(spark, landed, large_tables):
+    plan = Inputs(spark, landed).raw()._jdf.queryExecution().executedPlan().toString().splitlines()
+    exchange = next(i for i, line in enumerate(plan) if "Exchange hashpartitioning" in line)
+    assert not [line for line in plan[exchange:] if "SortAggregate" in line]
