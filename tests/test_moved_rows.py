@@ -88,3 +88,14 @@ def test_rows_are_dealt_before_they_are_merged(spark, landed, large_tables):
     plan = Inputs(spark, landed).raw()._jdf.queryExecution().executedPlan().toString().splitlines()
     exchange = next(i for i, line in enumerate(plan) if "Exchange hashpartitioning" in line)
     assert not [line for line in plan[exchange:] if "SortAggregate" in line]
+
+
+def test_a_legacy_row_loaded_late_holds_batches_back(spark, landed):
+    inp = Inputs(spark, landed)
+    late = inp.accepted.limit(1).select(
+        F.lit(1).cast("long").alias("id"), F.lit("City 9").alias("city_name"), "latitude", "longitude", "observed_at", *replay.MEASURES,
+        F.expr(f"{START} + interval 1 day 6 hours 30 minutes").alias("ingested_at"))
+    rep = replay.replay(spark, late, inp.accepted, inp.tables.load_runs, inp.id_offset)
+    # Batches 4 to 7 were loaded by the second run, half an hour before the legacy row.
+    assert {r.run for r in rep.takes.select("run").distinct().collect()} == {1, *range(3, 11)}
+    assert rep.runs[1].mark == rep.runs[2].mark == late.first().ingested_at
