@@ -60,12 +60,14 @@ def late_batch_effect(accepted: DataFrame, run_info: DataFrame) -> DataFrame:
         "run", "run_id", "finished_at", "lookback_start", "full_build", F.lag("finished_at").over(order).alias("_after"),
         F.first(F.when(F.col("full_build"), F.col("run_id")), ignorenulls=True).over(
             order.rowsBetween(1, Window.unboundedFollowing)).alias("next_full_run"))
-    # One load time per batch: runs are looked up for these few rows, not for every reading.
-    times = accepted.select("ingested_at").distinct()
-    taken = times.join(runs, (F.col("ingested_at") <= F.col("finished_at"))
-                       & (F.col("_after").isNull() | (F.col("ingested_at") > F.col("_after"))))
+    # Runs are looked up by the days on which their batches were loaded. The schedule is small and is sent to the
+    # readings, which stay in place. What was loaded before the first run finished counts for that day.
+    first_day = F.to_date(run_info.agg(F.min("finished_at")).scalar())
+    taken = runs.withColumn("_day", F.explode(F.sequence(F.to_date(F.coalesce("_after", "finished_at")), F.to_date("finished_at"))))
+    in_run = (F.col("_day") == F.greatest(F.to_date("ingested_at"), first_day)) & (F.col("ingested_at") <= F.col("finished_at")) & (
+        F.col("_after").isNull() | (F.col("ingested_at") > F.col("_after")))
     late = ~F.col("full_build") & (F.to_date("observed_at") < F.col("lookback_start"))
-    hours = accepted.select("ingested_at", "batch_id", *KEY).join(taken, "ingested_at").select(
+    hours = accepted.select("ingested_at", "batch_id", *KEY).join(F.broadcast(taken), in_run).select(
         "run", "batch_id", *KEY, F.coalesce(late, F.lit(False)).alias("late"))
     batches = hours.groupBy("run", "batch_id").agg(F.max("late").alias("some"), F.min("late").alias("all")).groupBy("run").agg(
         F.count_if("some").alias("late_batches"), F.count_if("all").alias("wholly_late_batches"))

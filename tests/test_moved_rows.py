@@ -99,3 +99,8 @@ def test_a_legacy_row_loaded_late_holds_batches_back(spark, landed):
     # Batches 4 to 7 were loaded by the second run, half an hour before the legacy row.
     assert {r.run for r in rep.takes.select("run").distinct().collect()} == {1, *range(3, 11)}
     assert rep.runs[1].mark == rep.runs[2].mark == late.first().ingested_at
+
+
+def test_late_batches_are_found_in_place(spark, landed, large_tables):
+    effect = incremental.late_batch_effect(spark, landed)
+    assert "(ingested_at" not in " ".join(_moves(effect))
