@@ -21,6 +21,12 @@ def dates_of(frame: DataFrame) -> list:
     return [r[0] for r in frame.select(PART).distinct().collect()]
 
 
+def rows_of_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose key is among ``keys``, a stored table. Rows of other days are passed over before any move."""
+    dates = dates_of(keys.select(observation_date().alias(PART)))
+    return rows.where(observation_date().isin(dates)).join(keys, KEY, "left_semi")
+
+
 def recompute_days(wh: Warehouse, touched: DataFrame) -> DataFrame:
     """Recompute the daily rows of the touched (city_name, observation_date) from staging.
 

@@ -104,3 +104,9 @@ def test_a_legacy_row_loaded_late_holds_batches_back(spark, landed):
 def test_late_batches_are_found_in_place(spark, landed, large_tables):
     effect = incremental.late_batch_effect(spark, landed)
     assert "(ingested_at" not in " ".join(_moves(effect))
+
+
+def test_pending_rows_are_merged_for_their_keys_only(spark, landed, large_tables):
+    pending = incremental.pending_staging_rows(spark, landed)
+    assert not _moves(pending)  # every batch was staged by the last run, so no key is left to merge
+    assert pending.isEmpty()
