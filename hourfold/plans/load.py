@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hourfold.operators import audit, reports, spells, stray_loads
-from hourfold.operators.conform import accepted_readings
 from hourfold.operators.maintenance import latest, lookback_start, past_mark, replace_by_key
 from hourfold.operators.schema_evolution import add_missing_columns as with_columns
 from hourfold.operators.replay import key_versions
 from hourfold.operators.staging import staging_rows
-from hourfold.operators.upsert import load_counts as _load_counts, merge_rows, stored_rows
-from hourfold.plans.inputs import Inputs, stored_rejections
+from hourfold.operators.upsert import SOURCE_BATCH, batch_rows, dealt_rows, load_counts as _load_counts, merge_dealt, merge_rows, stored_rows
+from hourfold.plans.inputs import Inputs
 from hourfold.plans.marts import publish_marts
 from hourfold.plans.warehouse import Warehouse
 from hourfold.schemas import KEY, RAW_COLUMNS, RAW_SCHEMA, STAGING_COLUMNS, LEGACY_COLUMNS
@@ -78,9 +77,11 @@ def duplicate_deliveries(spark: SparkSession, root: str) -> DataFrame:
 def replay_batches_twice(spark: SparkSession, root: str) -> DataFrame:
     """Load every batch, then every batch again 400 days later: only load times may move."""
     inp = Inputs(spark, root)
-    again = inp.readings.withColumn("ingested_at", F.col("ingested_at") + F.expr(f"INTERVAL {REPLAY_SHIFT_DAYS} DAYS"))
-    both = inp.readings.unionByName(again)
-    return inp.raw(accepted_readings(both, stored_rejections(both)))
+    rows = dealt_rows(stored_rows(inp.legacy_raw).unionByName(batch_rows(inp.accepted, inp.id_offset)))
+    # Each batch row is loaded a second time where it was dealt to, so that it moves only once.
+    loads = F.when(F.col("_src") == SOURCE_BATCH, F.array(F.lit(0), F.lit(REPLAY_SHIFT_DAYS))).otherwise(F.array(F.lit(0)))
+    both = rows.withColumn("_shift", F.explode(loads)).withColumn("_t", F.col("_t") + F.make_dt_interval("_shift"))
+    return merge_dealt(both).select(*RAW_COLUMNS)
 
 
 def coverage_gaps(spark: SparkSession, root: str) -> DataFrame:
