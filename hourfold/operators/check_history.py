@@ -37,11 +37,13 @@ def _per_run(rows: DataFrame, table: str) -> DataFrame:
     return wide.unpivot("run", list(checks), "check", "failures").withColumn("table_name", F.lit(table))
 
 
-def _repeated_ids(takes: DataFrame) -> DataFrame:
+def _repeated_ids(rep: rp.Replay) -> DataFrame:
     """Per run, observation ids on more than one staged row; only ids that ever belong to several keys are expanded."""
     key = F.struct("city_name", "observed_at")
-    several = takes.groupBy("observation_id").agg(F.min(key).alias("_a"), F.max(key).alias("_b")).where("_a != _b and observation_id is not null")
-    standing = takes.join(several.select("observation_id"), "observation_id").select("observation_id", F.explode(F.sequence("run", F.col("end") - 1)).alias("run"))
+    ids = rep.takes.groupBy("observation_id").agg(F.min(key).alias("_a"), F.max(key).alias("_b"))
+    # Stored, so that their number is known: a few ids are sent to the takes, which then stay in place.
+    several = rep.workspace.save(ids.where("_a != _b and observation_id is not null").select("observation_id"), "replay_repeated_ids")
+    standing = rep.takes.join(several, "observation_id").select("observation_id", F.explode(F.sequence("run", F.col("end") - 1)).alias("run"))
     per_run = standing.groupBy("run", "observation_id").count().where("count > 1").groupBy("run").agg(F.count("*").alias("failures"))
     return per_run.select("run", F.lit("unique|observation_id").alias("check"), "failures", F.lit("staging").alias("table_name"))
 
@@ -64,7 +66,7 @@ def checks_by_run(rep: rp.Replay, stats_by_run: DataFrame) -> DataFrame:
     # Days are extreme within their city, so of these checks only those of nameless cities can fail.
     nameless = daily.where(F.col("city_name").isNull()).withColumn("run", F.explode(F.sequence("run", F.col("until") - 1)))
     others = _per_run(stats, "city_stats").unionByName(_per_run(extreme_days(nameless, partition=["run"]), "extreme_days"))
-    others = others.unionByName(_repeated_ids(rep.takes)).withColumnRenamed("failures", "more")
+    others = others.unionByName(_repeated_ids(rep)).withColumnRenamed("failures", "more")
     found = grid.join(standing, at).join(others, at, "left").withColumn("failures", (F.col("failures") + F.coalesce("more", F.lit(0))).cast("long"))
     return found.withColumn("passed", F.col("failures") == 0).select(*REPORT_COLUMNS)
 

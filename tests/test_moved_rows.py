@@ -110,3 +110,10 @@ def test_pending_rows_are_merged_for_their_keys_only(spark, landed, large_tables
     pending = incremental.pending_staging_rows(spark, landed)
     assert not _moves(pending)  # every batch was staged by the last run, so no key is left to merge
     assert pending.isEmpty()
+
+
+def test_the_replay_tells_the_raw_table_without_merging_it_again(spark, landed, large_tables):
+    inp, rep = incremental.run_replay(spark, landed)
+    assert not _moves(rep.raw)
+    merged = inp.raw_until(rep.runs[-1].finished_at)
+    assert rep.raw.count() == merged.count() and rep.raw.exceptAll(merged).isEmpty()
