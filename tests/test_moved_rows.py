@@ -117,3 +117,8 @@ def test_the_replay_tells_the_raw_table_without_merging_it_again(spark, landed,
     assert not _moves(rep.raw)
     merged = inp.raw_until(rep.runs[-1].finished_at)
     assert rep.raw.count() == merged.count() and rep.raw.exceptAll(merged).isEmpty()
+
+
+def test_stale_rows_are_found_without_reading_the_batches_again(spark, landed):
+    stale = incremental.stale_staged_rows(spark, landed)
+    assert not [name for name in stale.inputFiles() if "readings.parquet" in name]
