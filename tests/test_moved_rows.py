@@ -122,3 +122,11 @@ def test_the_replay_tells_the_raw_table_without_merging_it_again(spark, landed,
 def test_stale_rows_are_found_without_reading_the_batches_again(spark, landed):
     stale = incremental.stale_staged_rows(spark, landed)
     assert not [name for name in stale.inputFiles() if "readings.parquet" in name]
+
+
+def test_one_replay_tells_staging_after_any_run(spark, landed):
+    inp, rep = incremental.run_replay(spark, landed)
+    earlier = replay.replay(spark, inp.legacy_raw, inp.accepted, inp.tables.load_runs.where("run_id < 6"), inp.id_offset)
+    staged = rep.staging_after(6)
+    assert staged.count() == earlier.staging.count() > 0 and staged.exceptAll(earlier.staging).isEmpty()
+    assert rep.staging_after(0).isEmpty()
