@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from hourfold.operators import audit, replay, reports
+from hourfold.operators import audit, replay, reports, upsert
 from hourfold.plans import incremental, load
 from hourfold.plans.inputs import Inputs
 from hourfold.schemas import INPUT_SCHEMAS
@@ -90,6 +90,18 @@ def test_rows_are_dealt_before_they_are_merged(spark, landed, large_tables):
     assert not [line for line in plan[exchange:] if "SortAggregate" in line]
 
 
+def test_many_readings_are_dealt_into_more_parts(spark, landed, monkeypatch):
+    usual = Inputs(spark, landed).raw().collect()
+    monkeypatch.setattr(upsert, "TASK_ROWS", 700)
+    inp, rep = incremental.run_replay(spark, landed)
+    assert inp.parts == 12
+    assert ", 12)" in _moves(inp.raw())[0]
+    assert len(rep.takes.inputFiles()) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert sorted(inp.raw().collect()) == sorted(usual)
+    staged = incremental.staging_incremental(spark, landed)
+    assert staged.count() == rep.staging.count() > 0 and staged.exceptAll(rep.staging).isEmpty()
+
+
 def test_a_legacy_row_loaded_late_holds_batches_back(spark, landed):
     inp = Inputs(spark, landed)
     late = inp.accepted.limit(1).select(
