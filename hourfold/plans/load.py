@@ -53,7 +53,7 @@ def add_missing_columns(spark: SparkSession, root: str) -> DataFrame:
 def raw_table(spark: SparkSession, root: str) -> DataFrame:
     """Legacy rows and every accepted batch upserted by (city_name, observed_at)."""
     inp = Inputs(spark, root)
-    wh = Warehouse(spark, label="raw_table")
+    wh = Warehouse(spark, label="raw_table", parts=inp.parts)
     return save_raw(wh, inp.raw())
 
 
@@ -77,7 +77,7 @@ def duplicate_deliveries(spark: SparkSession, root: str) -> DataFrame:
 def replay_batches_twice(spark: SparkSession, root: str) -> DataFrame:
     """Load every batch, then every batch again 400 days later: only load times may move."""
     inp = Inputs(spark, root)
-    rows = dealt_rows(stored_rows(inp.legacy_raw).unionByName(batch_rows(inp.accepted, inp.id_offset)))
+    rows = dealt_rows(stored_rows(inp.legacy_raw).unionByName(batch_rows(inp.accepted, inp.id_offset)), inp.parts)
     # Each batch row is loaded a second time where it was dealt to, so that it moves only once.
     loads = F.when(F.col("_src") == SOURCE_BATCH, F.array(F.lit(0), F.lit(REPLAY_SHIFT_DAYS))).otherwise(F.array(F.lit(0)))
     both = rows.withColumn("_shift", F.explode(loads)).withColumn("_t", F.col("_t") + F.make_dt_interval("_shift"))
@@ -108,7 +108,7 @@ ADDED_DAILY = ["avg_apparent_temp_celsius", "max_apparent_temp_celsius", "min_ap
 
 def _stage_old_columns(inp: Inputs, wh: Warehouse) -> DataFrame:
     """Stage the legacy table alone, as before feels-like and humidity were measured."""
-    staged = staging_rows(merge_rows(stored_rows(inp.legacy_raw)).select(*RAW_COLUMNS)).drop(*ADDED_MEASURES)
+    staged = staging_rows(merge_rows(stored_rows(inp.legacy_raw), inp.parts).select(*RAW_COLUMNS)).drop(*ADDED_MEASURES)
     return wh.save(staged.withColumn("observation_date", observation_date()), "staging", ["observation_date"], KEY)
 
 
@@ -132,7 +132,7 @@ def sync_columns(spark: SparkSession, root: str) -> DataFrame:
     Old rows keep NULL in the two added columns; rows loaded since replace those with the same id.
     """
     inp = Inputs(spark, root)
-    wh = Warehouse(spark, label="sync_columns")
+    wh = Warehouse(spark, label="sync_columns", parts=inp.parts)
     _stage_old_columns(inp, wh)
     return _stage_current_columns(inp, wh).select(*STAGING_COLUMNS)
 
@@ -145,7 +145,7 @@ def schema_change_refresh(spark: SparkSession, root: str) -> DataFrame:
     added columns. Both marts are rebuilt from the result.
     """
     inp = Inputs(spark, root)
-    wh = Warehouse(spark, label="schema_change_refresh")
+    wh = Warehouse(spark, label="schema_change_refresh", parts=inp.parts)
     with wh.transaction():
         old = with_columns(_stage_old_columns(inp, wh), T.StructType([f for f in RAW_SCHEMA.fields if f.name != "id"]))
         wh.save(daily_rollup(old).drop(*ADDED_DAILY), "daily", ["observation_date"], ["city_name"])
@@ -181,7 +181,7 @@ def unloaded_fetches(spark: SparkSession, root: str) -> DataFrame:
 def raw_changes(spark: SparkSession, root: str) -> DataFrame:
     """The feed of all changes to the raw table; readers continue after the last batch they have seen."""
     inp = Inputs(spark, root)
-    versions = key_versions(inp.legacy_raw, inp.accepted, inp.id_offset)
+    versions = key_versions(inp.legacy_raw, inp.accepted, inp.id_offset, inp.parts)
     return Warehouse(spark, label="raw_changes").save(reports.raw_changes(versions), "raw_changes")
 
 
